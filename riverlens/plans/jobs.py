@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverlens.operators import describe
+from riverlens.operators import correlate, describe, quality, sites
 from riverlens.sources import tables
 
 
@@ -67,3 +67,77 @@ def dashboard_overview(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def flow_vs_parameter(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return describe.flow_vs_parameter(tables.water_samples(spark, folder), **kw)
+
+
+# Correlations ---------------------------------------------------------------
+
+def correlation_matrix(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return correlate.correlation_matrix(tables.water_samples(spark, folder), **kw)
+
+
+def correlation_pairs(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return correlate.correlation_pairs(tables.water_samples(spark, folder), **kw)
+
+
+def strong_correlations(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return correlate.strong_correlations(tables.water_samples(spark, folder), **kw)
+
+
+def top_correlated_pairs(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return correlate.top_correlated_pairs(tables.water_samples(spark, folder), **kw)
+
+
+def rank_correlation(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return correlate.rank_correlation(tables.water_samples(spark, folder), **kw)
+
+
+# Scaling and the water quality index ----------------------------------------
+
+def minmax_normalize(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return quality.minmax_normalize(tables.water_samples(spark, folder), **kw)
+
+
+def water_quality_index(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return quality.water_quality_index(
+        tables.water_samples(spark, folder), tables.parameter_catalog(spark, folder), **kw
+    )
+
+
+def wqi_site_ranking(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return quality.wqi_site_ranking(tables.water_samples(spark, folder), tables.parameter_catalog(spark, folder), **kw)
+
+
+def wqi_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.wqi_monthly(tables.water_samples(spark, folder), tables.parameter_catalog(spark, folder))
+
+
+def radar_profile(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return quality.radar_profile(tables.water_samples(spark, folder), **kw)
+
+
+def standardize_parameters(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return quality.standardize_parameters(tables.water_samples(spark, folder), **kw)
+
+
+# Sites ------------------------------------------------------------------------
+
+def site_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return sites.site_catalog(tables.water_samples(spark, folder))
+
+
+def site_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return sites.site_name_conflicts(tables.water_samples(spark, folder), tables.monitoring_sites(spark, folder))
+
+
+def selected_site_locations(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return sites.selected_site_locations(
+        tables.water_samples(spark, folder), tables.monitoring_sites(spark, folder), **kw
+    )
+
+
+def default_sites(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return sites.default_sites(tables.water_samples(spark, folder), **kw)
+
+
+def dedupe_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return sites.dedupe_samples(tables.water_samples(spark, folder))
