@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverlens.operators import correlate, describe, quality, sites
+from riverlens.operators import correlate, describe, quality, series, sites
 from riverlens.sources import tables
 
 
@@ -141,3 +141,49 @@ def default_sites(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def dedupe_samples(spark: SparkSession, folder: str) -> DataFrame:
     return sites.dedupe_samples(tables.water_samples(spark, folder))
+
+
+# Monthly series and autocorrelation -------------------------------------------
+
+def resample_monthly(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.resample_monthly(tables.water_samples(spark, folder), **kw)
+
+
+def interpolate_monthly(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.interpolate_monthly(tables.water_samples(spark, folder), **kw)
+
+
+def rolling_mean(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.rolling_mean(tables.water_samples(spark, folder), **kw)
+
+
+def rolling_std(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.rolling_std(tables.water_samples(spark, folder), **kw)
+
+
+def trendline_regression(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.trendline_regression(tables.water_samples(spark, folder), **kw)
+
+
+def seasonal_decomposition(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.seasonal_decomposition(tables.water_samples(spark, folder), **kw)
+
+
+def sampling_gaps(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.sampling_gaps(tables.water_samples(spark, folder), **kw)
+
+
+def series_eligibility(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.series_eligibility(tables.water_samples(spark, folder), **kw)
+
+
+def series_positions(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.series_positions(tables.water_samples(spark, folder), **kw)
+
+
+def autocorrelation(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.autocorrelation(tables.water_samples(spark, folder), **kw)
+
+
+def partial_autocorrelation(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return series.partial_autocorrelation(tables.water_samples(spark, folder), **kw)
