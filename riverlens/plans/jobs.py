@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverlens.operators import correlate, describe, quality, series, sites
+from riverlens.operators import correlate, describe, inference, quality, series, sites
 from riverlens.sources import tables
 
 
@@ -187,3 +187,17 @@ def autocorrelation(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def partial_autocorrelation(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return series.partial_autocorrelation(tables.water_samples(spark, folder), **kw)
+
+
+# Trend and normality tests ------------------------------------------------------
+
+def mann_kendall_trend(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return inference.mann_kendall_trend(tables.water_samples(spark, folder), **kw)
+
+
+def trend_summary_by_parameter(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return inference.trend_summary_by_parameter(tables.water_samples(spark, folder), **kw)
+
+
+def shapiro_wilk(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return inference.shapiro_wilk(tables.water_samples(spark, folder), **kw)
