@@ -8,8 +8,9 @@ files do so when called and return the rows they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riverlens.operators import correlate, describe, inference, quality, series, sites
+from riverlens.operators import correlate, describe, inference, learn, quality, series, sites
 from riverlens.sources import tables
 
 
@@ -201,3 +202,86 @@ def trend_summary_by_parameter(spark: SparkSession, folder: str, **kw) -> DataFr
 
 def shapiro_wilk(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return inference.shapiro_wilk(tables.water_samples(spark, folder), **kw)
+
+
+# Regression -------------------------------------------------------------------
+
+def training_rows(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return learn.training_rows(tables.water_samples(spark, folder), **kw)
+
+
+def common_sample_dates(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return learn.common_sample_dates(tables.water_samples(spark, folder), **kw)
+
+
+def chronological_split(spark: SparkSession, folder: str, test_fraction: float = 0.2, **kw) -> DataFrame:
+    rows = learn.training_rows(tables.water_samples(spark, folder), **kw)
+    return learn.chronological_split(rows, test_fraction).select("sample_id", "position", "is_test")
+
+
+def _linear(spark: SparkSession, folder: str, **kw) -> learn.LinearWorkflow:
+    return learn.LinearWorkflow(tables.water_samples(spark, folder), **kw)
+
+
+def train_linear_model(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return _linear(spark, folder, **kw).coefficients()
+
+
+def predict_holdout(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return _linear(spark, folder, **kw).predictions()
+
+
+def regression_metrics(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return learn.regression_metrics(_linear(spark, folder, **kw).predictions(), "linear")
+
+
+def shap_values(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return _linear(spark, folder, **kw).shap()
+
+
+def shap_importance(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return learn.shap_importance(_linear(spark, folder, **kw).shap())
+
+
+def shap_decision_path(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return learn.shap_decision_path(_linear(spark, folder, **kw).shap())
+
+
+def _tree_split(spark: SparkSession, folder: str, inputs=None, target: str = learn.DEFAULT_TARGET):
+    wf_inputs, wf_target = learn._check(inputs, target)
+    rows = learn.training_rows(tables.water_samples(spark, folder), wf_inputs, wf_target)
+    split = learn.chronological_split(rows)
+    return split, wf_inputs, wf_target
+
+
+def train_random_forest(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Feature importances of a 100-tree forest fitted on the earlier four fifths."""
+    split, ins, tgt = _tree_split(spark, folder, **kw)
+    model = learn.fit_random_forest(split.filter(~F.col("is_test")), ins, tgt)
+    return learn.importances(model, ins, "random_forest", spark)
+
+
+def train_boosted_trees(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Feature importances of 100 boosting rounds fitted on the earlier four fifths."""
+    split, ins, tgt = _tree_split(spark, folder, **kw)
+    model = learn.fit_boosted_trees(split.filter(~F.col("is_test")), ins, tgt)
+    return learn.importances(model, ins, "boosted_trees", spark)
+
+
+def model_comparison(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Held-out n, RMSE and R^2 of the linear, forest and boosted models on one split."""
+    split, ins, tgt = _tree_split(spark, folder, **kw)
+    split = split.checkpoint(eager=True)
+    fit_rows = split.filter(~F.col("is_test"))
+    test_rows = split.filter(F.col("is_test"))
+    linear = learn.fit_least_squares(fit_rows, ins, tgt)
+    lin_pred = test_rows.select(
+        "sample_id", "sampled_at", F.col(tgt).alias("actual"), learn._prediction(linear).alias("predicted")
+    )
+    rf = learn.fit_random_forest(fit_rows, ins, tgt)
+    gbt = learn.fit_boosted_trees(fit_rows, ins, tgt)
+    return (
+        learn.regression_metrics(lin_pred, "linear")
+        .unionByName(learn.regression_metrics(learn.tree_predictions(rf, test_rows, ins, tgt), "random_forest"))
+        .unionByName(learn.regression_metrics(learn.tree_predictions(gbt, test_rows, ins, tgt), "boosted_trees"))
+    )
