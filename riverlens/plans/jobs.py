@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverlens.operators import correlate, describe, inference, learn, quality, series, sites
-from riverlens.sources import tables
+from riverlens.session import fresh_dir
+from riverlens.sources import deliveries, exports, tables
 
 
 def summary_stats(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -285,3 +286,78 @@ def model_comparison(spark: SparkSession, folder: str, **kw) -> DataFrame:
         .unionByName(learn.regression_metrics(learn.tree_predictions(rf, test_rows, ins, tgt), "random_forest"))
         .unionByName(learn.regression_metrics(learn.tree_predictions(gbt, test_rows, ins, tgt), "boosted_trees"))
     )
+
+
+# Deliveries ---------------------------------------------------------------------
+
+def _ingest_to(spark: SparkSession, folder: str, out_dir: str | None) -> str:
+    """Parse the deliveries and write typed rows and quarantined lines below ``out_dir``."""
+    out = out_dir or fresh_dir(spark, "ingest")
+    c = deliveries.classified(tables.sample_files(spark, folder), tables.parameter_catalog(spark, folder))
+    c = c.checkpoint(eager=True)
+    deliveries.typed_rows(c).write.mode("errorifexists").parquet(f"{out}/typed")
+    deliveries.rejected_lines(c).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return out
+
+
+def ingest_sample_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of every accepted delivery line, as written to ``<out>/typed``."""
+    return spark.read.parquet(f"{_ingest_to(spark, folder, out_dir)}/typed")
+
+
+def quarantine_sample_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected delivery lines with their reason, as written to ``<out>/quarantine``."""
+    return spark.read.parquet(f"{_ingest_to(spark, folder, out_dir)}/quarantine")
+
+
+def delivery_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.validation_report(tables.sample_files(spark, folder), tables.parameter_catalog(spark, folder))
+
+
+def merge_deliveries_into_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the parsed deliveries into the history and publish the merged table atomically."""
+    files = tables.sample_files(spark, folder)
+    typed, _ = deliveries.ingest(files, tables.parameter_catalog(spark, folder))
+    merged = deliveries.merge_into_history(tables.water_samples(spark, folder), typed, files)
+    final = f"{out_dir or fresh_dir(spark, 'history')}/water_samples"
+    staging = exports.staging_path(final)
+    merged.write.mode("errorifexists").parquet(staging)
+    exports.publish(spark, staging, final)
+    return spark.read.parquet(final)
+
+
+# Exports --------------------------------------------------------------------------
+
+def export_summary_csv(spark: SparkSession, folder: str, out_dir: str | None = None, **kw) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "export_summary")
+    return exports.export_summary_csv(tables.water_samples(spark, folder), out, **kw)
+
+
+def export_monthly_csv(spark: SparkSession, folder: str, out_dir: str | None = None, **kw) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "export_monthly")
+    return exports.export_monthly_csv(tables.water_samples(spark, folder), out, **kw)
+
+
+def export_annual_csv(spark: SparkSession, folder: str, out_dir: str | None = None, **kw) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "export_annual")
+    return exports.export_annual_csv(tables.water_samples(spark, folder), out, **kw)
+
+
+def export_filtered_rows(spark: SparkSession, folder: str, out_dir: str | None = None, **kw) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "export_rows")
+    return exports.export_filtered_rows(tables.water_samples(spark, folder), out, **kw)
+
+
+def export_bundle(spark: SparkSession, folder: str, out_dir: str | None = None, **kw) -> DataFrame:
+    out = out_dir or f"{fresh_dir(spark, 'export_bundle')}/bundle"
+    return exports.export_bundle(spark, tables.water_samples(spark, folder), out, **kw)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, **kw) -> DataFrame:
+    """Write the headline figures, time-series points and summary table; return the summary."""
+    out = out_dir or fresh_dir(spark, "dashboard")
+    samples = tables.water_samples(spark, folder)
+    describe.dashboard_overview(samples, **kw).write.mode("errorifexists").parquet(f"{out}/overview")
+    describe.time_series_points(samples, **kw).write.mode("errorifexists").parquet(f"{out}/points")
+    describe.summary_stats(samples, **kw).write.mode("errorifexists").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
