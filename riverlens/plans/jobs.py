@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverlens.operators import correlate, describe, inference, learn, quality, series, sites
+from riverlens.operators import cluster, correlate, describe, inference, learn, quality, series, sites
 from riverlens.session import fresh_dir
 from riverlens.sources import deliveries, exports, tables
 
@@ -361,3 +361,21 @@ def dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = No
     describe.time_series_points(samples, **kw).write.mode("errorifexists").parquet(f"{out}/points")
     describe.summary_stats(samples, **kw).write.mode("errorifexists").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
+
+
+# Components and clusters --------------------------------------------------------
+
+def pca_scores(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return cluster.pca_scores(tables.water_samples(spark, folder), **kw)
+
+
+def pca_explained_variance(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return cluster.pca_explained_variance(tables.water_samples(spark, folder), **kw)
+
+
+def kmeans_clusters(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return cluster.kmeans_clusters(tables.water_samples(spark, folder), **kw)
+
+
+def ward_linkage(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    return cluster.ward_linkage(tables.water_samples(spark, folder), **kw)
