@@ -379,3 +379,36 @@ def kmeans_clusters(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def ward_linkage(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return cluster.ward_linkage(tables.water_samples(spark, folder), **kw)
+
+
+def forecast_monthly(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    from riverlens.operators import forecast
+
+    return forecast.forecast_monthly(tables.water_samples(spark, folder), **kw)
+
+
+# Streaming ------------------------------------------------------------------------
+
+def stream_ingest_sample_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the delivery lines through the continuous ingest and return its typed rows."""
+    from riverlens.streaming import ingest
+
+    out = out_dir or fresh_dir(spark, "stream_ingest")
+    ingest.run(
+        spark,
+        folder,
+        tables.parameter_catalog(spark, folder),
+        f"{out}/tables",
+        f"{out}/checkpoint",
+        file_filter=f"{tables.SAMPLE_FILES}.parquet",
+    )
+    return ingest.typed_table(spark, f"{out}/tables")
+
+
+def stream_site_month_means(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the sample history through the continuous monthly means and return the result."""
+    from riverlens.streaming import monthly
+
+    out = out_dir or fresh_dir(spark, "stream_monthly")
+    monthly.run(spark, folder, f"{out}/tables", f"{out}/checkpoint", file_filter=f"{tables.WATER_SAMPLES}.parquet")
+    return monthly.current_means(spark, f"{out}/tables")
