@@ -412,3 +412,19 @@ def stream_site_month_means(spark: SparkSession, folder: str, out_dir: str | Non
     out = out_dir or fresh_dir(spark, "stream_monthly")
     monthly.run(spark, folder, f"{out}/tables", f"{out}/checkpoint", file_filter=f"{tables.WATER_SAMPLES}.parquet")
     return monthly.current_means(spark, f"{out}/tables")
+
+
+def tree_shap_values(spark: SparkSession, folder: str, model: str = "boosted_trees", **kw) -> DataFrame:
+    """Shapley attributions of every training row for a tree ensemble fitted on the earlier rows."""
+    from riverlens.operators import explain
+
+    split, ins, tgt = _tree_split(spark, folder, **kw)
+    split = split.checkpoint(eager=True)
+    fit_rows = split.filter(~F.col("is_test"))
+    if model == "boosted_trees":
+        fitted = learn.fit_boosted_trees(fit_rows, ins, tgt)
+    elif model == "random_forest":
+        fitted = learn.fit_random_forest(fit_rows, ins, tgt)
+    else:
+        raise ValueError("model must be 'boosted_trees' or 'random_forest'")
+    return explain.tree_shap(split, fitted, ins, model)
