@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riverlens.functions.columns import INDEX_PARAMETERS
 from riverlens.operators.quality import standardize
 from riverlens.operators.samples import check_parameters, complete_rows, named, prepare
+from riverlens.session import materialize
 
 
 def _standardized(samples: DataFrame, sites, params: Sequence[str], need_name: bool) -> DataFrame:
@@ -115,7 +116,7 @@ def kmeans_clusters(
 
     params = check_parameters(parameters, default=INDEX_PARAMETERS, minimum=2)
     chosen = prepare(samples, sites, params)
-    z = standardize(complete_rows(chosen, params).select("sample_id", *params), params).checkpoint(eager=True)
+    z = materialize(standardize(complete_rows(chosen, params).select("sample_id", *params), params))
     n = z.count()
     everyone = chosen.select("sample_id", "site_name")
     if n <= 10:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverlens.session import shared_dir
+from riverlens.session import materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -53,8 +53,7 @@ def running_total_before(
     # Range bounds come from a sample, so a second evaluation could draw other
     # bounds. A reliable checkpoint in the shared folder fixes one assignment of
     # rows to ranges for both the local sums and the per-range totals.
-    shared_dir(df.sparkSession)
-    local = local.checkpoint(eager=True)
+    local = materialize(local)
     totals = local.groupBy("_pid", *group).agg(F.sum("_w").alias("_tot"))
     offsets = totals.withColumn(
         "_off",

@@ -48,8 +48,15 @@ def choose_sites(samples: DataFrame, sites: Iterable[int] | None) -> DataFrame:
 
 
 def one_per_sample(samples: DataFrame) -> DataFrame:
-    """One row per sample_id; rows sharing an id are identical copies."""
-    return samples.dropDuplicates(["sample_id"])
+    """One row per sample_id.
+
+    Rows sharing a sample_id are identical copies (a file loaded twice), so
+    ``distinct`` over the projected columns keeps one of each. Unlike a
+    ``first()`` per column, grouping keys of any type run in the hash
+    aggregate, and the hash of the whole row (sample_id included) spreads the
+    shuffle evenly.
+    """
+    return samples.distinct()
 
 
 def prepare(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverlens.operators import cluster, correlate, describe, inference, learn, quality, series, sites
-from riverlens.session import fresh_dir
+from riverlens.session import fresh_dir, materialize
 from riverlens.sources import deliveries, exports, tables
 
 
@@ -272,7 +272,7 @@ def train_boosted_trees(spark: SparkSession, folder: str, **kw) -> DataFrame:
 def model_comparison(spark: SparkSession, folder: str, **kw) -> DataFrame:
     """Held-out n, RMSE and R^2 of the linear, forest and boosted models on one split."""
     split, ins, tgt = _tree_split(spark, folder, **kw)
-    split = split.checkpoint(eager=True)
+    split = materialize(split)
     fit_rows = split.filter(~F.col("is_test"))
     test_rows = split.filter(F.col("is_test"))
     linear = learn.fit_least_squares(fit_rows, ins, tgt)
@@ -294,7 +294,7 @@ def _ingest_to(spark: SparkSession, folder: str, out_dir: str | None) -> str:
     """Parse the deliveries and write typed rows and quarantined lines below ``out_dir``."""
     out = out_dir or fresh_dir(spark, "ingest")
     c = deliveries.classified(tables.sample_files(spark, folder), tables.parameter_catalog(spark, folder))
-    c = c.checkpoint(eager=True)
+    c = materialize(c)
     deliveries.typed_rows(c).write.mode("errorifexists").parquet(f"{out}/typed")
     deliveries.rejected_lines(c).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return out
@@ -419,7 +419,7 @@ def tree_shap_values(spark: SparkSession, folder: str, model: str = "boosted_tre
     from riverlens.operators import explain
 
     split, ins, tgt = _tree_split(spark, folder, **kw)
-    split = split.checkpoint(eager=True)
+    split = materialize(split)
     fit_rows = split.filter(~F.col("is_test"))
     if model == "boosted_trees":
         fitted = learn.fit_boosted_trees(fit_rows, ins, tgt)

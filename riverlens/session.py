@@ -47,3 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, kind: str) -> str:
     """A new, unique folder below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Reliable checkpoint into the shared folder: cuts lineage and fixes results.
+
+    Used where a plan is read more than once and must give the same rows each
+    time (sampled range bounds, iterative fits), and where recomputing a long
+    lineage after a lost executor would be costly.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverlens.session import materialize
 from riverlens.sources import deliveries
 
 
@@ -26,7 +27,7 @@ def _batch_writer(spark: SparkSession, catalog: DataFrame, out: str):
         lines = deliveries.decoded(batch)
         deliveries.headers(lines, catalog).write.mode("overwrite").parquet(f"{out}/headers/batch_id={batch_id}")
         seen = spark.read.parquet(f"{out}/headers").drop("batch_id")
-        c = deliveries.classify_lines(lines, seen).checkpoint(eager=True)
+        c = materialize(deliveries.classify_lines(lines, seen))
         deliveries.typed_rows(c).write.mode("overwrite").parquet(f"{out}/typed/batch_id={batch_id}")
         deliveries.rejected_lines(c).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
