@@ -428,3 +428,18 @@ def tree_shap_values(spark: SparkSession, folder: str, model: str = "boosted_tre
     else:
         raise ValueError("model must be 'boosted_trees' or 'random_forest'")
     return explain.tree_shap(split, fitted, ins, model)
+
+
+# Regional views -------------------------------------------------------------------
+
+def basin_summary(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    from riverlens.operators import regional
+
+    return regional.basin_summary(tables.water_samples(spark, folder), tables.monitoring_sites(spark, folder), **kw)
+
+
+def site_trend_map(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    from riverlens.operators import regional
+
+    trends = inference.mann_kendall_trend(tables.water_samples(spark, folder), **kw)
+    return regional.site_trend_map(trends, tables.monitoring_sites(spark, folder))
