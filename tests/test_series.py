@@ -38,3 +38,64 @@ def test_durbin_levinson_on_a_line():
     assert p[0] == 1.0
     assert round(p[1], 2) == 0.94
     assert abs(p[2] - (-0.030103)) < 1e-6
+
+
+def _decompose(v):
+    """Classical additive decomposition with a centred 2x12 average (NumPy statement)."""
+    v = np.asarray(v, dtype=float)
+    n = len(v)
+    trend = np.full(n, np.nan)
+    w = np.r_[0.5, np.ones(11), 0.5] / 12
+    for t in range(6, n - 6):
+        trend[t] = np.dot(w, v[t - 6:t + 7])
+    d = v - trend
+    phase = np.array([np.nanmean(d[i::12]) for i in range(12)])
+    phase -= phase.mean()
+    seasonal = np.tile(phase, n // 12 + 1)[:n]
+    return trend, seasonal, v - trend - seasonal
+
+
+def test_decomposition_recovers_line_and_pattern(spark):
+    import datetime as dt
+
+    from tests.samples_factory import make_samples
+
+    pattern = np.array([3, -1, 2, -4, 0, 1, -2, 5, -3, 1, -1, -1], dtype=float)
+    rows = []
+    for m in range(36):
+        rows.append({"sampled_at": dt.datetime(2010 + m // 12, m % 12 + 1, 10), "tds": 10 + 0.5 * m + pattern[m % 12]})
+    out = series.seasonal_decomposition(make_samples(spark, rows), parameters=["tds"]).orderBy("month_end").collect()
+    assert len(out) == 36
+    assert all(r.trend is None for r in out[:6] + out[-6:])
+    for m, r in enumerate(out):
+        assert abs(r.seasonal - pattern[m % 12]) < 1e-9
+        if r.trend is not None:
+            assert abs(r.trend - (10 + 0.5 * m)) < 1e-9 and abs(r.resid) < 1e-9
+
+
+def test_decomposition_matches_numpy_on_tables(spark, sf001):
+    got = {}
+    for r in jobs.seasonal_decomposition(spark, sf001, parameters=["tds", "oxygen"]).collect():
+        got.setdefault((r.site_name, r.parameter), []).append(r)
+    assert got
+    for key, rows in got.items():
+        rows.sort(key=lambda r: r.month_end)
+        trend, seasonal, resid = _decompose([r.value for r in rows])
+        for r, t, s, e in zip(rows, trend, seasonal, resid):
+            assert (r.trend is None) == np.isnan(t)
+            assert abs(r.seasonal - s) < 1e-7
+            if r.trend is not None:
+                assert abs(r.trend - t) < 1e-7 and abs(r.resid - e) < 1e-7
+
+
+def test_pacf_on_tables_matches_recursion(spark, sf001):
+    acf = {}
+    for r in jobs.autocorrelation(spark, sf001, parameters=["tds"]).collect():
+        acf.setdefault(r.site_id, {})[r.lag] = r.acf
+    pacf = {}
+    for r in jobs.partial_autocorrelation(spark, sf001, parameters=["tds"]).collect():
+        pacf.setdefault(r.site_id, {})[r.lag] = r.pacf
+    assert pacf
+    for site, lags in pacf.items():
+        expected = series._durbin_levinson(np.array([acf[site][k] for k in range(21)]))
+        assert np.allclose([lags[k] for k in range(21)], expected, atol=1e-9)
