@@ -32,7 +32,7 @@ def parse_time(t):
     return None
 
 
-def reference_parse(folder):
+def python_csv_parse(folder):
     files = pq.read_table(f"{folder}/sample_files.parquet").to_pylist()
     cat = {r["csv_header"].strip(): r["parameter"] for r in pq.read_table(f"{folder}/parameter_catalog.parquet").to_pylist()}
     by_file = {}
@@ -75,7 +75,7 @@ def reference_parse(folder):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_ingest_and_quarantine(spark, request, which, tmp_path):
     folder = request.getfixturevalue(which)
-    exp_typed, exp_rej = reference_parse(folder)
+    exp_typed, exp_rej = python_csv_parse(folder)
     got = {(r.file_id, r.line_no): r.asDict() for r in jobs.ingest_sample_files(spark, folder, str(tmp_path / "a")).collect()}
     assert set(got) == set(exp_typed)
     for k, e in exp_typed.items():
@@ -87,7 +87,7 @@ def test_ingest_and_quarantine(spark, request, which, tmp_path):
 
 
 def test_validation_report_counts(spark, sf001):
-    exp_typed, exp_rej = reference_parse(sf001)
+    exp_typed, exp_rej = python_csv_parse(sf001)
     rep = {r.file_id: r for r in jobs.delivery_validation_report(spark, sf001).collect()}
     for fid, r in rep.items():
         acc = sum(1 for k in exp_typed if k[0] == fid)
