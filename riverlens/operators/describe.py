@@ -187,15 +187,13 @@ def _cross_tab(obs: DataFrame, period: str) -> DataFrame:
     """Full (parameter, period, site_name) cross-tab in long form, NULL where no value.
 
     The periods that occur are gathered into one small array (at most 12 months
-    or one entry per year) and exploded onto each (parameter, site) pair, so the
-    grid is built without a join of two unbounded sides.
+    or one entry per year), a scalar subquery, and exploded onto each
+    (parameter, site) pair, so the grid needs no join at all.
     """
     means = obs.groupBy("parameter", period, "site_name").agg(F.avg("value").alias("mean"))
-    periods = obs.agg(F.array_sort(F.collect_set(period)).alias("periods"))
+    periods = obs.agg(F.array_sort(F.collect_set(period)).alias("periods")).scalar()
     pairs = obs.select("parameter", "site_name").distinct()
-    grid = pairs.crossJoin(F.broadcast(periods)).select(
-        "parameter", F.explode("periods").alias(period), "site_name"
-    )
+    grid = pairs.select("parameter", F.explode(periods).alias(period), "site_name")
     return grid.join(means, ["parameter", period, "site_name"], "left")
 
 
@@ -363,12 +361,14 @@ def dashboard_overview(samples: DataFrame, sites: Iterable[int] | None = None, p
     from riverlens.operators.samples import choose_sites
 
     params = check_parameters(parameters)
-    n_sites = choose_sites(samples, sites).agg(F.count_distinct("site_id").alias("n_sites"))
     span = samples.agg(
         F.to_date(F.min("sampled_at")).alias("first_date"), F.to_date(F.max("sampled_at")).alias("last_date")
     )
-    return n_sites.crossJoin(span).select(
-        F.lit(len(params)).cast("int").alias("n_parameters"), "n_sites", "first_date", "last_date"
+    return choose_sites(samples, sites).agg(F.count_distinct("site_id").alias("n_sites")).select(
+        F.lit(len(params)).cast("int").alias("n_parameters"),
+        "n_sites",
+        span.select("first_date").scalar().alias("first_date"),
+        span.select("last_date").scalar().alias("last_date"),
     )
 
 

@@ -1,8 +1,9 @@
 """Min-max scaling, the relative water quality index, radar profiles and z-scores.
 
 Scaling bounds and weights are global one-row aggregates (one column per
-parameter). They are attached to the sample rows with a broadcast of that
-single row, so the sample side is never shuffled for them.
+parameter). They enter the row expressions as scalar subqueries: Spark merges
+them into one aggregate job, evaluates it once and uses the values as
+constants, so the sample rows are neither joined nor shuffled for them.
 """
 
 from __future__ import annotations
@@ -30,16 +31,24 @@ def _bounds(df: DataFrame, params: Sequence[str]) -> DataFrame:
     return df.agg(*[F.min(p).alias(f"min_{p}") for p in params], *[F.max(p).alias(f"max_{p}") for p in params])
 
 
-def _scaled(p: str) -> F.Column:
-    return F.try_divide(F.col(p) - F.col(f"min_{p}"), F.col(f"max_{p}") - F.col(f"min_{p}"))
+def _scalar(one_row: DataFrame, name: str) -> F.Column:
+    """A column of a one-row DataFrame as a scalar subquery."""
+    return one_row.select(name).scalar()
+
+
+def _scaled(p: str, bounds: DataFrame) -> F.Column:
+    lo, hi = _scalar(bounds, f"min_{p}"), _scalar(bounds, f"max_{p}")
+    return F.try_divide(F.col(p) - lo, hi - lo)
 
 
 def minmax_normalize(samples: DataFrame, sites: Iterable[int] | None = None, parameters: Sequence[str] | None = None) -> DataFrame:
     """(value - min) / (max - min) per parameter over all chosen samples; NULL when max = min."""
     params = check_parameters(parameters)
     prepared = prepare(samples, sites, params)
-    wide = prepared.crossJoin(F.broadcast(_bounds(prepared, params)))
-    scaled = wide.select("sample_id", *[F.struct(F.col(p).alias("value"), _scaled(p).alias("scaled")).alias(p) for p in params])
+    bounds = _bounds(prepared, params)
+    scaled = prepared.select(
+        "sample_id", *[F.struct(F.col(p).alias("value"), _scaled(p, bounds).alias("scaled")).alias(p) for p in params]
+    )
     return (
         long_form(scaled, params, ids=["sample_id"])
         .filter(F.col("value.value").isNotNull())
@@ -73,13 +82,13 @@ def water_quality_index(samples: DataFrame, catalog: DataFrame, sites: Iterable[
     """
     params = list(INDEX_PARAMETERS)
     prepared = prepare(samples, sites, params)
-    ctx = _bounds(prepared, params).crossJoin(index_weights(catalog))
-    wide = prepared.crossJoin(F.broadcast(ctx))
-    terms = [F.coalesce(F.col(f"w_{p}") * _scaled(p), F.lit(0.0)) for p in params]
+    bounds = _bounds(prepared, params)
+    weights = index_weights(catalog)
+    terms = [F.coalesce(_scalar(weights, f"w_{p}") * _scaled(p, bounds), F.lit(0.0)) for p in params]
     wqi = terms[0]
     for t in terms[1:]:
         wqi = wqi + t
-    return wide.select("sample_id", "site_id", "site_name", "sampled_at", wqi.alias("wqi"))
+    return prepared.select("sample_id", "site_id", "site_name", "sampled_at", wqi.alias("wqi"))
 
 
 _WQI_CTE = f"""{SAMPLES_CTE},
@@ -126,8 +135,10 @@ def radar_profile(samples: DataFrame, sites: Iterable[int] | None = None, parame
     params = check_parameters(parameters, default=INDEX_PARAMETERS, minimum=3)
     prepared = named(prepare(samples, sites, params))
     means = prepared.groupBy("site_name").agg(*[F.avg(p).alias(p) for p in params]).dropna(how="any", subset=params)
-    wide = means.crossJoin(F.broadcast(_bounds(means, params)))
-    scored = wide.select("site_name", *[F.struct(F.col(p).alias("mean"), _scaled(p).alias("score")).alias(p) for p in params])
+    bounds = _bounds(means, params)
+    scored = means.select(
+        "site_name", *[F.struct(F.col(p).alias("mean"), _scaled(p, bounds).alias("score")).alias(p) for p in params]
+    )
     return long_form(scored, params, ids=["site_name"]).select(
         "site_name", "parameter", F.col("value.mean").alias("mean"), F.col("value.score").alias("score")
     )
@@ -146,14 +157,13 @@ FROM l JOIN b USING (parameter)
 
 
 def _with_z(df: DataFrame, params: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Attach the one-row mean and population sd table; return z expressions per parameter."""
+    """z expressions per parameter, with the mean and population sd as scalar subqueries."""
     stats = df.agg(*[F.avg(p).alias(f"mu_{p}") for p in params], *[F.stddev_pop(p).alias(f"sd_{p}") for p in params])
-    wide = df.crossJoin(F.broadcast(stats))
-    zs = {
-        p: F.when(F.col(f"sd_{p}") == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(p) - F.col(f"mu_{p}"), F.col(f"sd_{p}")))
-        for p in params
-    }
-    return wide, zs
+    zs = {}
+    for p in params:
+        mu, sd = _scalar(stats, f"mu_{p}"), _scalar(stats, f"sd_{p}")
+        zs[p] = F.when(sd == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(p) - mu, sd))
+    return df, zs
 
 
 def standardize(df: DataFrame, params: Sequence[str]) -> DataFrame:
