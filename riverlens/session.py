@@ -29,13 +29,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only when that is unset (a
-    local run) a fresh temporary folder is created and registered.
+    It is the session's ``spark.checkpoint.dir``. Only when that is unset and
+    the session runs in local mode is a fresh temporary folder created and
+    registered; a cluster session without the setting is an error, because a
+    machine-local folder is not visible to the executors.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="riverlens-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir() or current
