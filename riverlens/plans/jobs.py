@@ -321,8 +321,12 @@ def merge_deliveries_into_history(spark: SparkSession, folder: str, out_dir: str
     merged = deliveries.merge_into_history(tables.water_samples(spark, folder), typed, files)
     final = f"{out_dir or fresh_dir(spark, 'history')}/water_samples"
     staging = exports.staging_path(final)
-    merged.write.mode("errorifexists").parquet(staging)
-    exports.publish(spark, staging, final)
+    try:
+        merged.write.mode("errorifexists").parquet(staging)
+        exports.publish(spark, staging, final)
+    except Exception:
+        exports.remove_staging(spark, staging)
+        raise
     return spark.read.parquet(final)
 
 

@@ -72,3 +72,19 @@ def test_dashboard_refresh_returns_summary(spark, sf001, tmp_path):
     got = spark_rows(jobs.dashboard_refresh(spark, sf001, out_dir=str(tmp_path / "dash")))
     assert_same_rows(got, spark_rows(jobs.summary_stats(spark, sf001)))
     assert os.path.isdir(str(tmp_path / "dash" / "points"))
+
+
+def test_bundle_failure_leaves_nothing(spark, sf001, tmp_path, monkeypatch):
+    from riverlens.sources import exports
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("write failed")
+
+    monkeypatch.setattr(exports, "write_csv", broken)
+    out = tmp_path / "bundle"
+    try:
+        jobs.export_bundle(spark, sf001, out_dir=str(out))
+    except RuntimeError:
+        pass
+    assert not out.exists()
+    assert not glob.glob(f"{tmp_path}/_staging-*")
