@@ -38,7 +38,8 @@ def python_csv_parse(folder):
     by_file = {}
     for r in files:
         by_file.setdefault(r["file_id"], {})[r["line_no"]] = r
-    typed, rejected = {}, {}
+    typed, rejected, bad = {}, {}, {}
+    tokens = {"NA", "N/A", "n/a", "NULL", "null", "nan", "NaN", "None", "#N/A", "<NA>"}
     for fid, lines in by_file.items():
         text = {n: r["line"].decode("latin-1") for n, r in lines.items()}
         text = {n: (t[:-1] if t.endswith("\r") else t) for n, t in text.items()}
@@ -68,14 +69,16 @@ def python_csv_parse(folder):
             for h, p in cat.items():
                 v = row.get(h)
                 out[p] = float(v.strip()) if v is not None and NUM.match(v.strip()) else None
+                if v is not None and v.strip() and v.strip() not in tokens and not NUM.match(v.strip()):
+                    bad[fid] = bad.get(fid, 0) + 1
             typed[(fid, n)] = out
-    return typed, rejected
+    return typed, rejected, bad
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_ingest_and_quarantine(spark, request, which, tmp_path):
     folder = request.getfixturevalue(which)
-    exp_typed, exp_rej = python_csv_parse(folder)
+    exp_typed, exp_rej, _ = python_csv_parse(folder)
     got = {(r.file_id, r.line_no): r.asDict() for r in jobs.ingest_sample_files(spark, folder, str(tmp_path / "a")).collect()}
     assert set(got) == set(exp_typed)
     for k, e in exp_typed.items():
@@ -87,13 +90,14 @@ def test_ingest_and_quarantine(spark, request, which, tmp_path):
 
 
 def test_validation_report_counts(spark, sf001):
-    exp_typed, exp_rej = python_csv_parse(sf001)
+    exp_typed, exp_rej, exp_bad = python_csv_parse(sf001)
     rep = {r.file_id: r for r in jobs.delivery_validation_report(spark, sf001).collect()}
     for fid, r in rep.items():
         acc = sum(1 for k in exp_typed if k[0] == fid)
         rejn = sum(1 for k in exp_rej if k[0] == fid)
         assert (r.accepted, r.rejected, r.data_lines) == (acc, rejn, acc + rejn)
         assert r.undated == sum(1 for k, v in exp_typed.items() if k[0] == fid and v["sampled_at"] is None)
+        assert r.bad_values == exp_bad.get(fid, 0)
 
 
 def test_merge_is_idempotent_and_latest_wins(spark, sf001, tmp_path):
