@@ -7,6 +7,8 @@ files do so when called and return the rows they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -415,7 +417,10 @@ def stream_site_month_means(spark: SparkSession, folder: str, out_dir: str | Non
 
     out = out_dir or fresh_dir(spark, "stream_monthly")
     monthly.run(spark, folder, f"{out}/tables", f"{out}/checkpoint", file_filter=f"{tables.WATER_SAMPLES}.parquet")
-    return monthly.current_means(spark, f"{out}/tables")
+    # Publish the totals of all deltas as one result table for this run.
+    result = f"{out}/tables/means/run={uuid.uuid4().hex}"
+    monthly.current_means(spark, f"{out}/tables").write.mode("errorifexists").parquet(result)
+    return spark.read.parquet(result)
 
 
 def tree_shap_values(spark: SparkSession, folder: str, model: str = "boosted_trees", **kw) -> DataFrame:
