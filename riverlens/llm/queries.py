@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from riverlens.llm import exact_dedup as exact
 from riverlens.llm import line_dedup as lines
-from riverlens.llm import packing, records
+from riverlens.llm import packing, records, simhash, url_trust
 from riverlens.llm.documents import read_table
 from riverlens.llm.token_ids import default_tokenizer
 from riverlens.session import fresh_dir
 
+#: Verdicts for addresses: host and subdomains, then the start of the path.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
+
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that at least three documents share stay only in the one with the largest id."""
@@ -37,3 +40,15 @@ def token_records(spark: SparkSession, folder: str, out: str | None = None, toke
     index = spark.read.parquet(f"{out}/index")
     rows = records.read_records(spark, out).select("shard", "offset", "doc_id", F.crc32("ids").alias("ids_crc32"))
     return rows.join(index, ["shard", "offset"]).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and the near-duplicate group of each."""
+    groups = simhash.near_groups(read_table(spark, folder, "documents"), words=3, max_bits=3, seed=42)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the address rules, and by link trust of its host elsewhere."""
+    rows = url_trust.judge_pages(read_table(spark, folder, "pages"), URL_RULES)
+    return rows.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
