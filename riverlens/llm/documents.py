@@ -50,3 +50,8 @@ def replace_text(documents: DataFrame, text: Column, schema: StructType) -> Data
     if "n_chars" in schema.fieldNames():
         out = out.withColumn("n_chars", F.char_length("text").cast(schema["n_chars"].dataType))
     return out.select(*schema.fieldNames())
+
+
+def fold(doc_id: Column, folds: int) -> Column:
+    """The fold of a document: CRC-32 of its id as text, modulo ``folds``; a null id is in fold -1."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(-1))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riverlens.llm import exact_dedup as exact
 from riverlens.llm import line_dedup as lines
-from riverlens.llm import packing, records, simhash, url_trust
-from riverlens.llm.documents import read_table
+from riverlens.llm import decontaminate, language, packing, records, simhash, toxicity, url_trust
+from riverlens.llm.documents import DOC, fold, read_table
 from riverlens.llm.token_ids import default_tokenizer
 from riverlens.session import fresh_dir
 
@@ -52,3 +52,32 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the address rules, and by link trust of its host elsewhere."""
     rows = url_trust.judge_pages(read_table(spark, folder, "pages"), URL_RULES)
     return rows.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language.train(documents.filter(~held_out))
+    return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    rows = toxicity.score(documents, toxicity_model(spark, folder)).select("doc_id", F.col("toxicity").alias("score"))
+    return rows.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """The model that the labels outside the held-out fifth teach."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    taught = labels.filter(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
+    return toxicity.train(documents.select("doc_id", "text").join(taught, "doc_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, reworded ones included."""
+    documents = read_table(spark, folder, "documents")
+    found = decontaminate.find_items(documents, decontaminate.build_index(documents, read_table(spark, folder, "benchmark")))
+    return found.select(F.col(DOC).alias("doc_id"), "item_id", "cosine", "share").distinct()
