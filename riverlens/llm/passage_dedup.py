@@ -1,6 +1,6 @@
 """Remove passages that an earlier document holds, byte by byte and across the whole corpus.
 
-Every string of ``length`` bytes is ruled by its anchor, the 16 bytes in it with
+Every string of ``length`` bytes is ruled by its anchor, the 12 bytes in it with
 the smallest hash, so equal strings have equal anchors. Neighbouring strings
 with one anchor travel together as one stretch of text to the bucket of that
 anchor. There, stretches whose anchor only one document has are set aside, and
@@ -12,19 +12,19 @@ third of all documents share sends one stretch per task.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverlens.llm.documents import DOC, HASH, attach, row_key
 
-KMER = 16
+KMER = 12
 #: Bytes of text that a task cuts up at once, and bytes of text per bucket.
-CHUNK_BYTES, BUCKET_BYTES = 8_000_000, 16_000_000
+CHUNK_BYTES, BUCKET_BYTES = 4_000_000, 8_000_000
 NO_ID = -(2**63)
 SPANS = f"{DOC} long, {HASH} long, start long, stop long"
 
@@ -33,7 +33,7 @@ def stretches(text: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, .
     """First byte, end, anchor place and anchor hash of each stretch; texts lie end to end, ``ends`` apart."""
     padded = text + bytes(length + KMER)
     words = np.ndarray((len(text) + KMER,), "<u8", padded, strides=(1,))
-    mixed = words[: len(text)] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8 : len(text) + 8] + np.uint64(0x7F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = words[: len(text)] * np.uint64(0x9E3779B97F4A7C15) ^ (words[KMER - 8 : len(text) + KMER - 8] + np.uint64(0x7F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
     low = mixed << np.uint64(32) | np.arange(len(text), dtype=np.uint64)  # ties go to the first place
     reach, wanted = 1, length - KMER + 1
@@ -65,6 +65,7 @@ def cutter(length: int, buckets: int):
         of = np.searchsorted(ends, first, "right")
         ids, rows = (np.array([d[i] for d in docs], np.int64) for i in (0, 1))
         seen: dict[bytes, int] = {}
+        packer = zstandard.ZstdCompressor(level=6)
         owner = np.array([seen.setdefault(text[a:b], d) for a, b, d in zip(first.tolist(), stop.tolist(), of.tolist())], np.int64)
         repeated = ids[owner] < ids[of] if len(of) else np.zeros(0, bool)
         begin = first - np.append(0, ends)[of]
@@ -73,10 +74,12 @@ def cutter(length: int, buckets: int):
             own = own[np.argsort(into[own], kind="stable")]
             for part in np.split(own, np.flatnonzero(np.diff(into[own])) + 1):
                 if len(part):
-                    columns = [ids[of[part]], rows[of[part]], begin[part], (stop - first)[part], (anchor - first)[part]]
-                    strings = b"" if done else b"".join([text[a:b] for a, b in zip(first[part].tolist(), stop[part].tolist())])
-                    head = np.array([done, len(part)], np.int64).tobytes()
-                    yield int(into[part[0]]), zlib.compress(head + b"".join(c.tobytes() for c in columns) + strings, 1)
+                    docs_here, number = np.unique(of[part], return_inverse=True)
+                    strings = [] if done else [text[a:b] for a, b in zip(first[part].tolist(), stop[part].tolist())]
+                    columns = (begin[part], number, (stop - first)[part], (anchor - first)[part])
+                    head = np.array([done, len(part), len(docs_here)], np.int64)
+                    parts = [head, ids[docs_here], rows[docs_here], *(c.astype("<u4") for c in columns)]
+                    yield int(into[part[0]]), packer.compress(b"".join([*(x.tobytes() for x in parts), *strings]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(docs: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +107,15 @@ def repeats(length: int):
         tables, texts = [], []
         for batch in batches:
             for blob in batch.column("blob"):
-                data = zlib.decompress(blob.as_py())
-                done, n = np.frombuffer(data, np.int64, 2)
-                columns = np.frombuffer(data, np.int64, 5 * n, 16).reshape(5, n)
+                data = zstandard.decompress(blob.as_py())
+                done, n, m = np.frombuffer(data, np.int64, 3)
+                ids, rows = np.frombuffer(data, np.int64, 2 * m, 24).reshape(2, m)
+                begin, number, size, anchor = np.frombuffer(data, "<u4", 4 * n, 24 + 16 * m).reshape(4, n).astype(np.int64)
                 if done:
-                    yield _spans(columns[0], columns[1], columns[2], columns[2] + columns[3])
+                    yield _spans(ids[number], rows[number], begin, begin + size)
                 else:
-                    tables.append(columns)
-                    texts.append(data[16 + 40 * n :])
+                    tables.append(np.stack([ids[number], rows[number], begin, size, anchor]))
+                    texts.append(data[24 + 16 * (m + n) :])
         if not tables:
             return
         doc, row, begin, size, anchor = np.concatenate(tables, 1)
