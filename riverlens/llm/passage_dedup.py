@@ -20,11 +20,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverlens.llm.documents import DOC, HASH, attach, row_key
+from riverlens.llm.documents import DOC, HASH
 
 KMER = 12
 #: Bytes of text that a task cuts up at once, and bytes of text per bucket.
-CHUNK_BYTES, BUCKET_BYTES = 4_000_000, 8_000_000
+CHUNK_BYTES, BUCKET_BYTES = 2_000_000, 8_000_000
 NO_ID = -(2**63)
 SPANS = f"{DOC} long, {HASH} long, start long, stop long"
 
@@ -78,7 +78,7 @@ def cutter(length: int, buckets: int):
                     strings = [] if done else [text[a:b] for a, b in zip(first[part].tolist(), stop[part].tolist())]
                     columns = (begin[part], number, (stop - first)[part], (anchor - first)[part])
                     head = np.array([done, len(part), len(docs_here)], np.int64)
-                    parts = [head, ids[docs_here], rows[docs_here], *(c.astype("<u4") for c in columns)]
+                    parts = [head, ids[docs_here], rows[docs_here].astype("<u2"), *(c.astype("<u4") for c in columns)]
                     yield int(into[part[0]]), packer.compress(b"".join([*(x.tobytes() for x in parts), *strings]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,13 +109,13 @@ def repeats(length: int):
             for blob in batch.column("blob"):
                 data = zstandard.decompress(blob.as_py())
                 done, n, m = np.frombuffer(data, np.int64, 3)
-                ids, rows = np.frombuffer(data, np.int64, 2 * m, 24).reshape(2, m)
-                begin, number, size, anchor = np.frombuffer(data, "<u4", 4 * n, 24 + 16 * m).reshape(4, n).astype(np.int64)
+                ids, rows = np.frombuffer(data, np.int64, m, 24), np.frombuffer(data, "<u2", m, 24 + 8 * m)
+                begin, number, size, anchor = np.frombuffer(data, "<u4", 4 * n, 24 + 10 * m).reshape(4, n).astype(np.int64)
                 if done:
                     yield _spans(ids[number], rows[number], begin, begin + size)
                 else:
                     tables.append(np.stack([ids[number], rows[number], begin, size, anchor]))
-                    texts.append(data[24 + 16 * (m + n) :])
+                    texts.append(data[24 + 10 * m + 16 * n :])
         if not tables:
             return
         doc, row, begin, size, anchor = np.concatenate(tables, 1)
@@ -159,11 +159,15 @@ def passage_dedup(documents: DataFrame, length: int = 50) -> DataFrame:
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES + 1)
-    rows = documents.select(*row_key(), "text").withColumn(DOC, F.coalesce(DOC, F.lit(NO_ID)))
+    documents = documents.select("doc_id", "text")
+    # Two bytes of the text's hash tell apart rows that share an id; they travel with every stretch.
+    short = F.xxhash64("text").bitwiseAND(F.lit(0xFFFF))
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias(DOC), short.alias(HASH), "text")
     blobs = rows.mapInArrow(cutter(length, buckets), "bucket long, blob binary")
     spans = blobs.groupBy("bucket").applyInArrow(repeats(length), SPANS).withColumn(DOC, F.when(F.col(DOC) != NO_ID, F.col(DOC)))
     per_doc = spans.groupBy(DOC, HASH).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    joined = attach(documents.select("doc_id", "text"), per_doc).select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+    on = documents["doc_id"].cast("long").eqNullSafe(per_doc[DOC]) & (short == per_doc[HASH])
+    joined = documents.join(per_doc, on, "left").select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
