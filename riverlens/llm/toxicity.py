@@ -79,6 +79,7 @@ class Landmarks:
         self.table = np.zeros((len(keys), len(names)))
         for key, word, weight in found:
             np.add.at(self.table, (self.row[key], word), weight)
+        self.table = self.table.astype(np.float32)
         self.sizes = (self.table**2).sum(0)
         self.known: dict[str, np.ndarray | None] = {}
 
@@ -87,14 +88,14 @@ class Landmarks:
         return self.table.T @ self.table / np.sqrt(np.outer(self.sizes, self.sizes))
 
     def _learn(self, words: list[str]) -> None:
-        near = np.zeros((len(words), len(self.sizes)))
+        near = np.zeros((len(words), len(self.sizes)), np.float32)
         for key, word, weight in triples(words):
             row = self.row[key]
             hit = row >= 0
             word = word[hit]
             if len(word):
                 starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-                near[word[starts]] += weight * np.add.reduceat(self.table[row[hit]], starts)
+                near[word[starts]] += np.float32(weight) * np.add.reduceat(self.table[row[hit]], starts)
         near = np.minimum(near / self.sizes, 1.0)
         near[near < FLOOR] = 0
         self.known.update(dict.fromkeys(words))
