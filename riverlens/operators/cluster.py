@@ -108,7 +108,7 @@ def kmeans_clusters(
     parameters: Sequence[str] | None = None,
     k: int = 3,
     seed: int = 0,
-    max_rounds: int = 100,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Cluster standardized complete samples; incomplete samples get a NULL cluster."""
     from pyspark.ml.clustering import KMeans
@@ -135,6 +135,8 @@ def kmeans_clusters(
         assigned = z.withColumn("cluster", _nearest(centres, params))
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"samples still changed clusters after {max_rounds} rounds; raise max_rounds")
     labels = assigned.select("sample_id", F.col("cluster").cast("int"))
     return everyone.join(labels, "sample_id", "left")
 

@@ -36,7 +36,7 @@ def _field(raw: DataFrame, name: str):
 
 
 def read_samples_csv(spark: SparkSession, path: str, headers: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
-    """Typed sample rows from CSV files; sample_id hashes the file name and the line's fields."""
+    """Typed sample rows from CSV files; every line is a sample of its own, equal lines too."""
     raw = (
         spark.read.option("header", True)
         .option("encoding", "ISO-8859-1")
@@ -47,7 +47,7 @@ def read_samples_csv(spark: SparkSession, path: str, headers: Mapping[str, str]
     )
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     source = F.input_file_name()
-    ident = F.xxhash64(source, *[F.col(f"`{c}`") for c in raw.columns]).bitwiseAND(F.lit(_MASK_63))
+    ident = F.xxhash64(source, F.monotonically_increasing_id()).bitwiseAND(F.lit(_MASK_63))
     site_text = F.trim(_field(raw, "Site ID"))
     name = _field(raw, "Site Name")
     typed = raw.select(

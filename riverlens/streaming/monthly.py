@@ -1,8 +1,8 @@
 """Monthly means per site and parameter, maintained as sample rows are loaded.
 
-The stream of loaded rows is deduplicated on sample_id with a watermark on
-loaded_at (as an event-time timestamp): a repeated load is an exact copy, so its copies share loaded_at and
-meet inside the watermark, and the state only keeps recent ids. Each
+The stream of loaded rows is deduplicated on sample_id. Files may arrive in
+any order and months late, so the state keeps every id it has seen, eight bytes
+each: a watermark would drop the rows of a late file. Each
 micro-batch then adds its new rows' per-(site, parameter, month) sums and
 counts to a delta table, in a folder named by the batch id (replaced on
 replay). The current means are the totals of all deltas, so rows that arrive
@@ -36,7 +36,6 @@ def run(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_filter: str | None = None,
-    dedupe_delay: str = "30 days",
 ) -> None:
     """Process every sample file available in the folder ``source`` (optionally only names matching ``file_filter``) and stop."""
     batch_reader = spark.read
@@ -47,12 +46,7 @@ def run(
     reader = reader.schema(batch_reader.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = (
-        reader.parquet(source)
-        .withColumn("load_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("load_time", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["sample_id"])
-    )
+    rows = reader.parquet(source).dropDuplicates(["sample_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         month_deltas(batch).write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}")

@@ -67,3 +67,9 @@ def test_monthly_series_of_the_dirty_csv(spark, tmp_path):
     assert [None if r.rolling_std is None else round(r.rolling_std, 9) for r in std3] == [None, None, 100.0, 100.0, 100.0, 100.0]
     (line,) = series.trendline_regression(df, parameters=["tds"]).filter("site_id = 1").collect()
     assert round(line.slope, 6) == 3.298548
+
+
+def test_equal_lines_stay_two_samples(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text("Site ID,Site Name,Date,TDS\n1,A,1/2/2020,5\n1,A,1/2/2020,5\n")
+    rows = csv_files.read_samples_csv(spark, str(tmp_path)).collect()
+    assert len({r.sample_id for r in rows}) == 2

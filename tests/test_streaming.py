@@ -50,18 +50,18 @@ WHERE sampled_at IS NOT NULL AND NOT isnan(value) GROUP BY ALL
 """
 
 
-def test_monthly_stream_restart_counts_each_sample_once(spark, sf001, tmp_path):
+def test_monthly_stream_counts_each_sample_once_when_old_files_arrive_last(spark, sf001, tmp_path):
     src_all = pq.read_table(tables.table_path(sf001, "water_samples"))
     staged = tmp_path / "staged"
     staged.mkdir()
     paths = write_chunks(src_all, ["loaded_at", "sample_id"], staged, 5)
     src = tmp_path / "src"
     src.mkdir()
-    for p in paths[:2]:
+    for p in paths[3:]:
         p.rename(src / p.name)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     monthly.run(spark, str(src), out, ckpt, max_files_per_trigger=1)
-    for p in paths[2:]:
+    for p in paths[:3]:
         p.rename(src / p.name)
     monthly.run(spark, str(src), out, ckpt, max_files_per_trigger=1)
     assert_same_rows(spark_rows(monthly.current_means(spark, out)), oracle_rows(sf001, MONTHLY_SQL), rel=1e-9, abs_=1e-9)

@@ -6,7 +6,7 @@ import datetime as dt
 
 import numpy as np
 
-from riverlens.operators import cluster, series
+from riverlens.operators import cluster, inference, series
 from tests.samples_factory import make_samples
 
 
@@ -80,3 +80,10 @@ def test_kmeans_recovers_blobs_and_leaves_incomplete_rows_unlabelled(spark):
     assert labels[-1] is None
     groups = [set(labels[i:i + 10]) for i in (0, 10, 20)]
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+def test_constant_values_have_no_autocorrelation_and_no_normality_verdict(spark):
+    flat = make_samples(spark, daily_rows(25, value=lambda i: 0.1))
+    assert {(r.acf, r.band) for r in series.autocorrelation(flat, parameters=["tds"]).collect()} == {(None, None)}
+    (r,) = inference.shapiro_wilk(flat, parameters=["tds"]).collect()
+    assert (r.w, r.p, r.interpretation) == (None, None, None)
