@@ -73,7 +73,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """The model that the labels outside the held-out fifth teach."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     taught = labels.filter(fold(F.col("doc_id"), 5) != 0).select("doc_id", "toxic")
-    return toxicity.train(documents.select("doc_id", "text").join(taught, "doc_id"))
+    return toxicity.train(documents.select("doc_id", "text").join(F.broadcast(toxicity.draw_labels(taught)), "doc_id"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

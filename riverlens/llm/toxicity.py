@@ -142,6 +142,17 @@ def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: int = 50) -
     return weights
 
 
+def draw_labels(labels: DataFrame, per_class: int = 2000) -> DataFrame:
+    """About ``per_class`` rows of each ``toxic`` value, drawn by a hash of ``doc_id``: few enough to broadcast."""
+    labels = labels.filter("toxic in (0, 1)")
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    drawn = F.lit(False)
+    for value, n in totals.items():
+        limit = min(2**63 - 1, int(-(2**63) + 2**64 * min(1.0, per_class / n)))
+        drawn = drawn | ((F.col("toxic") == value) & (F.xxhash64("doc_id") <= limit))
+    return labels.filter(drawn)
+
+
 def train(labelled: DataFrame, per_class: int = 2000, landmarks: int = 48, least_texts: int = 3) -> Model:
     """Fit on a bounded sample: about ``per_class`` texts of each ``toxic`` value, drawn by a hash of their text.
 
