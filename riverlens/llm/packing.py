@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riverlens.llm.token_ids import WordEncoder
+from riverlens.llm.token_ids import word_encoder
 
 #: Tokens a task holds before it packs them: four bytes each.
 CHUNK_TOKENS = 16_000_000
@@ -104,7 +104,7 @@ def packer(tokenizer: str, window: int, end_id: int, chunk_tokens: int):
     """A function over batches of (doc_id, text) that yields packed pieces."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 40
         docs: list[int | None] = []
         ids: list[bytes] = []

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverlens.llm.token_ids import WordEncoder
+from riverlens.llm.token_ids import word_encoder
 
 MASK_DELTA = 0xA282EAD8
 HEAD, TAIL = 12, 5
@@ -58,7 +58,7 @@ def unframe(data: memoryview, at: int) -> tuple[int | None, np.ndarray, int]:
 
 def framer(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 docs, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)

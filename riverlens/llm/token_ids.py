@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,6 +21,7 @@ from tokenizers import Tokenizer
 CACHE_WORDS = 1_000_000
 #: Words that are looked up together.
 PART_WORDS = 200_000
+STOPS = frozenset((b",", b"."))
 
 
 def default_tokenizer() -> str:
@@ -25,6 +29,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def pieces(ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The bytes of consecutive runs of 32-bit ids, given where each run ends."""
+    packed, ends = ids.tobytes(), (ends * 4).tolist()
+    return map(lambda a, b: packed[a:b], [0, *ends], ends)
+
+
 class WordEncoder:
     """Encodes whole texts to little-endian 32-bit ids, without special tokens.
 
@@ -37,39 +47,46 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.cache_words = cache_words
         self.known: dict[bytes, bytes] = {}
-        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix") or ""
+        rules = json.loads(tokenizer)
+        # Added tokens are found before letters are folded, so their spelling matters.
+        self.added = [t["content"].lower().encode() for t in rules.get("added_tokens") or ()]
+        self.folds_case = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        suffix = rules["model"].get("end_of_word_suffix") or ""
         vocabulary = self.tokenizer.get_vocab()
         self.last_in_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last_in_word[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
 
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids; all words of ASCII letters are encoded as one text, cut where a word ends."""
-        plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, "<u4")
-        ends = (np.flatnonzero(self.last_in_word[ids]) + 1) * 4
-        if len(ends) != len(plain):
+    def _plain_ids(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of words of ASCII letters, encoded as one text that is cut where a word ends."""
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.last_in_word[ids]) + 1
+        if len(ends) != len(words):
             raise ValueError("the vocabulary does not mark word ends, so its texts cannot be encoded word by word")
-        packed, ends = ids.tobytes(), ends.tolist()
-        found = dict(zip(plain, map(lambda a, b: packed[a:b], [0, *ends], ends)))
-        rest = [w for w in words if w not in found]
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, encoded))
-        return [found[w] for w in words]
+        return pieces(ids, ends)
+
+    def _other_ids(self, words: list[bytes]) -> Iterator[bytes]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        return pieces(np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([len(i) for i in ids], dtype=np.int64))
 
     def _learn(self, words: set[bytes]) -> None:
-        """Add words to the cache, encoding each distinct stem once.
-
-        A comma or full stop after an ASCII letter is always a token of its
-        own, and words of ASCII letters have the ids of their lower case.
-        """
-        known, parts = self.known, {}
-        for w in words:
-            end = w[-1:] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else b""
-            stem = w[:-1] if end else w
-            parts[w] = (stem.lower() if stem.isalpha() else stem, end)
-        new = list({s for s, _ in parts.values()}.union((b",", b".")).difference(known))
-        known.update(zip(new, self._ids(new)))
-        known.update([(w, known[s] + known[e] if e else known[s]) for w, (s, e) in parts.items()])
+        """Add words to the cache. A comma or full stop after an ASCII letter is always a token of its own."""
+        known = self.known
+        ended = [w for w in words if w[-1:] in STOPS and w[-2:-1].isalpha()]
+        new = words.difference(ended).union([w[:-1] for w in ended], STOPS).difference(known)
+        plain = [w for w in new if w.isalpha()]
+        other = list(new.difference(plain))
+        known.update(zip(plain, self._plain_ids(plain)))
+        known.update(zip(other, self._other_ids(other)))
+        known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
+
+    def _words(self, text: str | None) -> list[bytes]:
+        """The words of a text, ASCII letters in lower case where that cannot change its ids."""
+        data = (text or "").encode("utf-8", "replace")
+        if self.folds_case:
+            lower = data.lower()
+            if not any(token in lower for token in self.added):
+                data = lower
+        return data.split()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, four bytes each; none for a null text."""
@@ -77,7 +94,7 @@ class WordEncoder:
         part: list[list[bytes]] = []
         size = 0
         for text in texts:
-            part.append((text or "").encode("utf-8", "replace").split())
+            part.append(self._words(text))
             size += len(part[-1])
             if size > PART_WORDS:
                 out += self._encode(part)
@@ -92,3 +109,9 @@ class WordEncoder:
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in part]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python process: tasks that follow each other share the words it knows."""
+    return WordEncoder(tokenizer)
