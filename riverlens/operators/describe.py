@@ -75,11 +75,16 @@ def approx_summary_stats(
     )
 
 
-def _quartiles(obs: DataFrame) -> DataFrame:
-    q = F.percentile("value", [0.25, 0.5, 0.75])
+def _value_counts(obs: DataFrame) -> DataFrame:
+    """How often each value occurs per group: few rows even for a site with a large share of the samples."""
+    return obs.groupBy("site_name", "parameter", "value").agg(F.count("value").alias("copies"))
+
+
+def _quartiles(counts: DataFrame) -> DataFrame:
+    q = F.percentile("value", [0.25, 0.5, 0.75], F.col("copies"))
     return (
-        obs.groupBy("site_name", "parameter")
-        .agg(q.alias("q"), F.count("value").alias("n"))
+        counts.groupBy("site_name", "parameter")
+        .agg(q.alias("q"), F.sum("copies").alias("n"))
         .select(
             "site_name",
             "parameter",
@@ -101,20 +106,19 @@ def _box_obs(samples: DataFrame, sites: Iterable[int] | None, parameters: Sequen
 def boxplot_stats(samples: DataFrame, sites: Iterable[int] | None = None, parameters: Sequence[str] | None = None) -> DataFrame:
     """Linear-interpolation quartiles, 1.5 IQR whiskers and outlier counts per site name and parameter.
 
-    Two passes: the quartiles, then the values joined to their group's fences.
-    The fence table has one row per group, so adaptive execution broadcasts it
-    when its measured size allows and otherwise splits skewed join partitions.
+    Samples are counted per value first; quartiles, whiskers and outliers all
+    come from these counts, so no task ever holds all samples of a large site.
     """
-    obs = _box_obs(samples, sites, parameters)
-    quart = _quartiles(obs)
+    counts = _value_counts(_box_obs(samples, sites, parameters))
+    quart = _quartiles(counts)
     v = F.col("value")
     whiskers = (
-        obs.join(quart.select("site_name", "parameter", "fence_low", "fence_high"), ["site_name", "parameter"])
+        counts.join(quart.select("site_name", "parameter", "fence_low", "fence_high"), ["site_name", "parameter"])
         .groupBy("site_name", "parameter")
         .agg(
             F.min(F.when(v >= F.col("fence_low"), v)).alias("whisker_low"),
             F.max(F.when(v <= F.col("fence_high"), v)).alias("whisker_high"),
-            F.count(F.when((v < F.col("fence_low")) | (v > F.col("fence_high")), v)).alias("n_outliers"),
+            F.sum(F.when((v < F.col("fence_low")) | (v > F.col("fence_high")), F.col("copies")).otherwise(0)).alias("n_outliers"),
         )
     )
     return quart.join(whiskers, ["site_name", "parameter"]).select(
@@ -163,7 +167,7 @@ def approx_boxplot_stats(
 def boxplot_outliers(samples: DataFrame, sites: Iterable[int] | None = None, parameters: Sequence[str] | None = None) -> DataFrame:
     """Samples whose value lies outside the whiskers of their site name and parameter."""
     obs = _box_obs(samples, sites, parameters)
-    fences = _quartiles(obs).select("site_name", "parameter", "fence_low", "fence_high")
+    fences = _quartiles(_value_counts(obs)).select("site_name", "parameter", "fence_low", "fence_high")
     v = F.col("value")
     return (
         obs.join(fences, ["site_name", "parameter"])

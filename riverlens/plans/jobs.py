@@ -8,15 +8,22 @@ files do so when called and return the rows they wrote.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverlens.operators import cluster, correlate, describe, inference, learn, quality, series, sites
+from riverlens.operators.samples import choose_sites
 from riverlens.session import fresh_dir, materialize
 from riverlens.sources import deliveries, exports, tables
 
 
+def _samples(spark: SparkSession, folder: str, sites: Iterable[int] | None) -> DataFrame:
+    """The sample history of the chosen sites; None: all."""
+    return choose_sites(tables.water_samples(spark, folder), sites)
+
+
 def summary_stats(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return describe.summary_stats(tables.water_samples(spark, folder), **kw)
 
@@ -149,81 +156,83 @@ def dedupe_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 # Monthly series and autocorrelation -------------------------------------------
 
-def resample_monthly(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.resample_monthly(tables.water_samples(spark, folder), **kw)
+def resample_monthly(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.resample_monthly(_samples(spark, folder, sites), **kw)
 
 
-def interpolate_monthly(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.interpolate_monthly(tables.water_samples(spark, folder), **kw)
+def interpolate_monthly(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.interpolate_monthly(_samples(spark, folder, sites), **kw)
 
 
-def rolling_mean(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.rolling_mean(tables.water_samples(spark, folder), **kw)
+def rolling_mean(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.rolling_mean(_samples(spark, folder, sites), **kw)
 
 
-def rolling_std(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.rolling_std(tables.water_samples(spark, folder), **kw)
+def rolling_std(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.rolling_std(_samples(spark, folder, sites), **kw)
 
 
-def trendline_regression(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.trendline_regression(tables.water_samples(spark, folder), **kw)
+def trendline_regression(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.trendline_regression(_samples(spark, folder, sites), **kw)
 
 
-def seasonal_decomposition(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.seasonal_decomposition(tables.water_samples(spark, folder), **kw)
+def seasonal_decomposition(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.seasonal_decomposition(_samples(spark, folder, sites), **kw)
 
 
-def sampling_gaps(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.sampling_gaps(tables.water_samples(spark, folder), **kw)
+def sampling_gaps(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.sampling_gaps(_samples(spark, folder, sites), **kw)
 
 
-def series_eligibility(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.series_eligibility(tables.water_samples(spark, folder), **kw)
+def series_eligibility(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.series_eligibility(_samples(spark, folder, sites), **kw)
 
 
-def series_positions(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.series_positions(tables.water_samples(spark, folder), **kw)
+def series_positions(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.series_positions(_samples(spark, folder, sites), **kw)
 
 
-def autocorrelation(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.autocorrelation(tables.water_samples(spark, folder), **kw)
+def autocorrelation(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.autocorrelation(_samples(spark, folder, sites), **kw)
 
 
-def partial_autocorrelation(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return series.partial_autocorrelation(tables.water_samples(spark, folder), **kw)
+def partial_autocorrelation(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return series.partial_autocorrelation(_samples(spark, folder, sites), **kw)
 
 
 # Trend and normality tests ------------------------------------------------------
 
-def mann_kendall_trend(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return inference.mann_kendall_trend(tables.water_samples(spark, folder), **kw)
+def mann_kendall_trend(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return inference.mann_kendall_trend(_samples(spark, folder, sites), **kw)
 
 
-def trend_summary_by_parameter(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return inference.trend_summary_by_parameter(tables.water_samples(spark, folder), **kw)
+def trend_summary_by_parameter(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return inference.trend_summary_by_parameter(_samples(spark, folder, sites), **kw)
 
 
-def shapiro_wilk(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return inference.shapiro_wilk(tables.water_samples(spark, folder), **kw)
+def shapiro_wilk(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return inference.shapiro_wilk(_samples(spark, folder, sites), **kw)
 
 
 # Regression -------------------------------------------------------------------
 
-def training_rows(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return learn.training_rows(tables.water_samples(spark, folder), **kw)
+def training_rows(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return learn.training_rows(_samples(spark, folder, sites), **kw)
 
 
-def common_sample_dates(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return learn.common_sample_dates(tables.water_samples(spark, folder), **kw)
+def common_sample_dates(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
+    return learn.common_sample_dates(_samples(spark, folder, sites), **kw)
 
 
-def chronological_split(spark: SparkSession, folder: str, test_fraction: float = 0.2, **kw) -> DataFrame:
-    rows = learn.training_rows(tables.water_samples(spark, folder), **kw)
+def chronological_split(
+    spark: SparkSession, folder: str, test_fraction: float = 0.2, sites: Iterable[int] | None = None, **kw
+) -> DataFrame:
+    rows = learn.training_rows(_samples(spark, folder, sites), **kw)
     return learn.chronological_split(rows, test_fraction).select("sample_id", "position", "is_test")
 
 
-def _linear(spark: SparkSession, folder: str, **kw) -> learn.LinearWorkflow:
-    return learn.LinearWorkflow(tables.water_samples(spark, folder), **kw)
+def _linear(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> learn.LinearWorkflow:
+    return learn.LinearWorkflow(_samples(spark, folder, sites), **kw)
 
 
 def train_linear_model(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -250,9 +259,9 @@ def shap_decision_path(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return learn.shap_decision_path(_linear(spark, folder, **kw).shap())
 
 
-def _tree_split(spark: SparkSession, folder: str, inputs=None, target: str = learn.DEFAULT_TARGET):
+def _tree_split(spark: SparkSession, folder: str, inputs=None, target: str = learn.DEFAULT_TARGET, sites=None):
     wf_inputs, wf_target = learn._check(inputs, target)
-    rows = learn.training_rows(tables.water_samples(spark, folder), wf_inputs, wf_target)
+    rows = learn.training_rows(_samples(spark, folder, sites), wf_inputs, wf_target)
     split = learn.chronological_split(rows)
     return split, wf_inputs, wf_target
 
@@ -387,10 +396,10 @@ def ward_linkage(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return cluster.ward_linkage(tables.water_samples(spark, folder), **kw)
 
 
-def forecast_monthly(spark: SparkSession, folder: str, **kw) -> DataFrame:
+def forecast_monthly(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
     from riverlens.operators import forecast
 
-    return forecast.forecast_monthly(tables.water_samples(spark, folder), **kw)
+    return forecast.forecast_monthly(_samples(spark, folder, sites), **kw)
 
 
 # Streaming ------------------------------------------------------------------------
@@ -447,8 +456,8 @@ def basin_summary(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return regional.basin_summary(tables.water_samples(spark, folder), tables.monitoring_sites(spark, folder), **kw)
 
 
-def site_trend_map(spark: SparkSession, folder: str, **kw) -> DataFrame:
+def site_trend_map(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:
     from riverlens.operators import regional
 
-    trends = inference.mann_kendall_trend(tables.water_samples(spark, folder), **kw)
+    trends = inference.mann_kendall_trend(_samples(spark, folder, sites), **kw)
     return regional.site_trend_map(trends, tables.monitoring_sites(spark, folder))

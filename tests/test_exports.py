@@ -47,6 +47,8 @@ def test_bundle_manifest(spark, sf001, tmp_path):
     out = str(tmp_path / "bundle")
     manifest = {(r.kind, r.parameter): r for r in jobs.export_bundle(spark, sf001, out_dir=out).collect()}
     assert len(manifest) == 3 * 8 + 1
+    written = pd.concat([pd.read_csv(f) for f in glob.glob(f"{out}/manifest/*.csv")])
+    assert dict(zip(written["path"], written["n_rows"])) == {r.path: r.n_rows for r in manifest.values()}
     rows = manifest[("rows", None)]
     n_samples = oracle_rows(sf001, "SELECT count(DISTINCT sample_id) FROM water_samples")[0][0]
     assert rows.n_rows == n_samples

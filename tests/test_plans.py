@@ -44,3 +44,9 @@ def test_sample_windows_are_partitioned(spark, sf001):
     for line in text.splitlines():
         if line.strip().startswith("Window") or "+- Window" in line:
             assert "site_id" in line and "parameter" in line, line
+
+
+@pytest.mark.parametrize("name", ["rolling_mean", "seasonal_decomposition", "training_rows"])
+def test_site_choice_of_series_jobs_reaches_the_scan(spark, sf001, name):
+    pushed = [x for x in plan_text(getattr(jobs, name)(spark, sf001, sites=[20417])).splitlines() if "PushedFilters" in x]
+    assert pushed and all("EqualTo(site_id,20417)" in x or "In(site_id, [20417])" in x for x in pushed)
