@@ -18,7 +18,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words an encoder remembers before it starts over, about 200 bytes each.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 2_000_000
 #: Words that are looked up together.
 PART_WORDS = 200_000
 STOPS = frozenset((b",", b"."))
