@@ -78,8 +78,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds, reworded ones included."""
-    documents = read_table(spark, folder, "documents")
-    found = decontaminate.find_items(documents, decontaminate.build_index(documents, read_table(spark, folder, "benchmark")))
+    found = decontaminate.find_benchmark(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select(F.col(DOC).alias("doc_id"), "item_id", "cosine", "share").distinct()
 
 
