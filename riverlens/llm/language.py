@@ -73,13 +73,13 @@ def _log_shares(counts: list[tuple[str, list[int]]]) -> tuple[dict[str, tuple[fl
 
 
 def train(labelled: DataFrame, per_language: int = 500, max_words: int = 50_000, max_grams: int = 50_000) -> Model:
-    """Fit on a bounded sample: about ``per_language`` documents of each ``lang``, drawn by a hash of their text.
+    """Fit on a bounded sample: about ``per_language`` different texts of each ``lang``, drawn by their hash.
 
     Rows without text or lang teach nothing. The most frequent ``max_words``
     words and ``max_grams`` n-grams make up the model, which every task receives.
     """
     rows = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+    totals = {r["lang"]: r["count"] for r in rows.select("lang", "draw").distinct().groupBy("lang").count().collect()}  # one row per language
     languages = sorted(totals)
     if not totals:
         return Model([], {}, {}, ())
@@ -88,7 +88,7 @@ def train(labelled: DataFrame, per_language: int = 500, max_words: int = 50_000,
     for name, n in totals.items():
         limit = min(2**63 - 1, int(-(2**63) + 2**64 * min(1.0, per_language / n)))
         drawn = drawn | ((F.col("lang") == name) & (F.col("draw") <= limit))
-    parts = rows.filter(drawn).select("lang", "text").mapInArrow(_parts, "is_word boolean, lang string, part string, n long")
+    parts = rows.filter(drawn).dropDuplicates(["lang", "draw"]).select("lang", "text").mapInArrow(_parts, "is_word boolean, lang string, part string, n long")
     per_part = parts.groupBy("is_word", "part").agg(*[F.sum(F.when(F.col("lang") == g, F.col("n")).otherwise(0)).alias(f"n{i}") for i, g in enumerate(languages)])
     per_part = materialize(per_part.withColumn("total", sum(F.col(f"n{i}") for i in range(len(languages)))))
 
