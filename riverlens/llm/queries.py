@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riverlens.llm import exact_dedup as exact
 from riverlens.llm import line_dedup as lines
-from riverlens.llm import decontaminate, language, packing, passage_dedup, records, simhash, toxicity, url_trust
+from riverlens.llm import decontaminate, embedding_dedup, language, packing, passage_dedup, records, simhash, toxicity, url_trust
 from riverlens.llm.documents import DOC, fold, read_table
 from riverlens.llm.token_ids import default_tokenizer
 from riverlens.session import fresh_dir
@@ -86,3 +86,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that an earlier one holds."""
     rows = passage_dedup.passage_dedup(read_table(spark, folder, "documents"), length=50)
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of nearly the same direction under one label, and the one of each group that stays."""
+    return embedding_dedup.near_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
