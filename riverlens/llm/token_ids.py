@@ -17,8 +17,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words an encoder remembers before it starts over, about 200 bytes each.
-CACHE_WORDS = 2_000_000
+#: Words an encoder remembers before it starts over, about 200 bytes each: most words never come back, so more would not help.
+CACHE_WORDS = 400_000
 #: Words that are looked up together.
 PART_WORDS = 200_000
 STOPS = frozenset((b",", b"."))
