@@ -27,7 +27,8 @@ def _matrix_from(df: DataFrame, params: Sequence[str], value_name: str) -> DataF
     """Pearson r for every ordered pair of columns of ``df``, as long rows."""
     aggs = []
     for i, a in enumerate(params):
-        aggs.append(F.stddev_samp(a).alias(f"sd_{i}"))
+        # NULL for a constant column: the deviation of equal values is often just above 0.
+        aggs.append(F.when(F.min(a) < F.max(a), F.stddev_samp(a)).alias(f"sd_{i}"))
         for j in range(i, len(params)):
             aggs.append(F.covar_samp(a, params[j]).alias(f"cov_{i}_{j}"))
     one = df.agg(*aggs)
@@ -51,8 +52,7 @@ def _matrix_from(df: DataFrame, params: Sequence[str], value_name: str) -> DataF
 def _rounded_matrix(samples: DataFrame, sites: Iterable[int] | None, parameters: Sequence[str] | None) -> DataFrame:
     params = check_parameters(parameters, minimum=2)
     m = _matrix_from(_complete(samples, sites, params), params, "r_raw")
-    # Round to 9 places first so engines that sum in another order agree on 2-place ties.
-    return m.withColumn("r", round_half_even(round_half_even(F.col("r_raw"), 9), 2)).drop("r_raw")
+    return m.withColumn("r", round_half_even(F.col("r_raw"), 2)).drop("r_raw")
 
 
 def correlation_matrix(samples: DataFrame, sites: Iterable[int] | None = None, parameters: Sequence[str] | None = None) -> DataFrame:
@@ -100,15 +100,15 @@ def rank_correlation(samples: DataFrame, sites: Iterable[int] | None = None, par
     """Spearman rho: Pearson r of tie-averaged ranks over complete samples, unrounded."""
     params = check_parameters(parameters, minimum=2)
     complete = _complete(samples, sites, params).select("sample_id", *params)
-    counts = long_form(complete, params, ids=["sample_id"]).groupBy("parameter", "value").agg(F.count(F.lit(1)).alias("c"))
+    values = long_form(complete, params, ids=["sample_id"])
+    counts = values.groupBy("parameter", "value").agg(F.count(F.lit(1)).alias("c"))
     ranked = running_total_before(counts, ["parameter"], ["value"], "c").select(
         "parameter", "value", (F.col("before") + (F.col("c") + 1) / 2.0).alias("rank")
     )
-    out = complete
-    for p in params:
-        rp = ranked.filter(F.col("parameter") == p).select(F.col("value").alias(p), F.col("rank").alias(f"rank_{p}"))
-        out = out.join(rp, p, "left")
-    m = _matrix_from(out.select(*[F.col(f"rank_{p}").alias(p) for p in params]), params, "rho")
+    # One join ranks the values of all parameters; each sample's ranks then meet again by its id.
+    by_sample = values.join(ranked, ["parameter", "value"]).groupBy("sample_id")
+    ranks = by_sample.agg(*[F.max(F.when(F.col("parameter") == p, F.col("rank"))).alias(p) for p in params])
+    m = _matrix_from(ranks, params, "rho")
     return m.select("parameter_1", "parameter_2", "rho")
 
 
@@ -128,9 +128,9 @@ _COMPLETE_CTE = (
     "j AS (SELECT p.*, a.value AS x, b.value AS y FROM p JOIN l a ON a.parameter = p.parameter_1 "
     "JOIN l b ON b.parameter = p.parameter_2 AND b.sample_id = a.sample_id), "
     "m AS (SELECT parameter_1, parameter_2, pos_1, pos_2, "
-    "CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r_raw "
+    "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r_raw "
     "FROM j GROUP BY ALL), "
-    "r AS (SELECT *, round_even(round_even(r_raw, 9) * 100, 0) / 100 + 0.0 AS r FROM m)"
+    "r AS (SELECT *, round_even(r_raw * 100, 0) / 100 + 0.0 AS r FROM m)"
 )
 
 CORRELATION_MATRIX_SQL = f"WITH {_COMPLETE_CTE} SELECT parameter_1, parameter_2, r FROM r"
@@ -160,6 +160,6 @@ RANK_CORRELATION_SQL = (
     "j AS (SELECT p.*, a.value AS x, b.value AS y FROM p JOIN l a ON a.parameter = p.parameter_1 "
     "JOIN l b ON b.parameter = p.parameter_2 AND b.sample_id = a.sample_id) "
     "SELECT parameter_1, parameter_2, "
-    "CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS rho "
+    "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS rho "
     "FROM j GROUP BY ALL"
 )

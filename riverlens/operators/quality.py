@@ -158,7 +158,9 @@ FROM l JOIN b USING (parameter)
 
 def _with_z(df: DataFrame, params: Sequence[str]) -> tuple[DataFrame, dict]:
     """z expressions per parameter, with the mean and population sd as scalar subqueries."""
-    stats = df.agg(*[F.avg(p).alias(f"mu_{p}") for p in params], *[F.stddev_pop(p).alias(f"sd_{p}") for p in params])
+    # The deviation of equal values is often just above 0, depending on how they were added up.
+    spread = [F.when(F.min(p) < F.max(p), F.stddev_pop(p)).otherwise(0.0).alias(f"sd_{p}") for p in params]
+    stats = df.agg(*[F.avg(p).alias(f"mu_{p}") for p in params], *spread)
     zs = {}
     for p in params:
         mu, sd = _scalar(stats, f"mu_{p}"), _scalar(stats, f"sd_{p}")
@@ -189,7 +191,8 @@ WITH {SAMPLES_CTE},
 c AS (SELECT * FROM s WHERE tds IS NOT NULL AND nitrate IS NOT NULL AND oxygen IS NOT NULL AND ph IS NOT NULL
       AND turbidity IS NOT NULL),
 l AS (SELECT sample_id, parameter, value FROM c UNPIVOT (value FOR parameter IN (tds, nitrate, oxygen, ph, turbidity))),
-b AS (SELECT parameter, avg(value) AS mu, stddev_pop(value) AS sd FROM l GROUP BY parameter)
+b AS (SELECT parameter, avg(value) AS mu, CASE WHEN min(value) < max(value) THEN stddev_pop(value) ELSE 0 END AS sd
+      FROM l GROUP BY parameter)
 SELECT sample_id, parameter, value, CASE WHEN sd = 0 THEN 0.0 ELSE (value - mu) / sd END AS z
 FROM l JOIN b USING (parameter)
 """

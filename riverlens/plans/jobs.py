@@ -13,10 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverlens.operators import cluster, correlate, describe, inference, learn, quality, series, sites
+from riverlens.operators import cluster, compliance, correlate, describe, inference, learn, quality, series, sites
 from riverlens.operators.samples import choose_sites
 from riverlens.session import fresh_dir, materialize
-from riverlens.sources import deliveries, exports, tables
+from riverlens.sources import csv_files, deliveries, exports, tables
 
 
 def _samples(spark: SparkSession, folder: str, sites: Iterable[int] | None) -> DataFrame:
@@ -341,6 +341,20 @@ def merge_deliveries_into_history(spark: SparkSession, folder: str, out_dir: str
     return spark.read.parquet(final)
 
 
+def load_csv_folder(spark: SparkSession, path: str, catalog: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load the plain CSV files under ``path``: typed rows to ``<out>/samples``, rejected lines to ``<out>/rejected``."""
+    out = out_dir or fresh_dir(spark, "csv_folder")
+    found = csv_files.read_csv_folder(spark, path, catalog)
+    found.accepted.drop("line_id").write.mode("errorifexists").parquet(f"{out}/samples")
+    found.rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/samples")
+
+
+def exceedance_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples per site, parameter and year, and how many of them lie above the regulatory limit."""
+    return compliance.exceedance_counts(tables.water_samples(spark, folder), tables.parameter_limits(spark, folder))
+
+
 # Exports --------------------------------------------------------------------------
 
 def export_summary_csv(spark: SparkSession, folder: str, out_dir: str | None = None, **kw) -> DataFrame:

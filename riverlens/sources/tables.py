@@ -8,6 +8,7 @@ WATER_SAMPLES = "water_samples"
 SAMPLE_FILES = "sample_files"
 MONITORING_SITES = "monitoring_sites"
 PARAMETER_CATALOG = "parameter_catalog"
+PARAMETER_LIMITS = "parameter_limits"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,3 +34,7 @@ def monitoring_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def parameter_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PARAMETER_CATALOG)
+
+
+def parameter_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, PARAMETER_LIMITS)

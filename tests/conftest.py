@@ -11,7 +11,7 @@ import pytest
 
 from riverlens.session import local_session
 
-TABLES = ("water_samples", "sample_files", "monitoring_sites", "parameter_catalog")
+TABLES = ("water_samples", "sample_files", "monitoring_sites", "parameter_catalog", "parameter_limits")
 
 
 @pytest.fixture(scope="session")

@@ -73,3 +73,33 @@ def test_equal_lines_stay_two_samples(spark, tmp_path):
     (tmp_path / "twice.csv").write_text("Site ID,Site Name,Date,TDS\n1,A,1/2/2020,5\n1,A,1/2/2020,5\n")
     rows = csv_files.read_samples_csv(spark, str(tmp_path)).collect()
     assert len({r.sample_id for r in rows}) == 2
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files: other column orders, a quoted comma, accents, equal lines, carriage returns, rejected lines, odd names.
+    files = {
+        "a.csv": "Site ID,Site Name,Date,TDS,pH\n1,A,1/2/2020,5,7\n1,A,1/2/2020,5,7\n",
+        "b é.csv": 'pH,TDS,Date,Site Name,Site ID\r\n8,6,2020-01-03,"Crève, B",2\r\n\r\n8,6,2020-01-03\r\npH,TDS,Date,Site Name,Site ID\r\n9,ND,bad,,x\r\n',
+        "only header.csv": "Site ID,Site Name,Date\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode("latin-1"))
+    catalog = spark.createDataFrame(list(csv_files.CSV_HEADERS.items()), "parameter string, csv_header string")
+    found = csv_files.read_csv_folder(spark, str(tmp_path), catalog)
+    rows = sorted((r.source_file, r.site_id, r.site_name, r.tds, r.ph) for r in found.accepted.collect())
+    assert rows == [("a.csv", 1, "A", 5, 7), ("a.csv", 1, "A", 5, 7), ("b é.csv", 2, "Crève, B", 6, 8)]
+    rejected = sorted((r.reason, r.line_text) for r in found.rejected.collect())
+    assert rejected == [("blank", ""), ("field_count", "8,6,2020-01-03"), ("header", "pH,TDS,Date,Site Name,Site ID"), ("site_id", "9,ND,bad,,x")]
+
+
+def test_a_file_read_in_many_blocks(spark, tmp_path):
+    lines = [f"{i % 9},Site {i % 9},2020-01-01,{i}" for i in range(20_000)]
+    (tmp_path / "long.csv").write_text("\n".join(["Site ID,Site Name,Date,TDS", *lines]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = csv_files.read_samples_csv(spark, str(tmp_path)).select("sample_id", "tds").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.tds for r in rows) == list(range(20_000)) and len({r.sample_id for r in rows}) == 20_000
