@@ -459,7 +459,37 @@ def tree_shap_values(spark: SparkSession, folder: str, model: str = "boosted_tre
         fitted = learn.fit_random_forest(fit_rows, ins, tgt)
     else:
         raise ValueError("model must be 'boosted_trees' or 'random_forest'")
-    return explain.tree_shap(split, fitted, ins, model)
+    return explain.tree_shap(split, fit_rows, fitted, ins, model)
+
+
+def model_explanation_run(
+    spark: SparkSession, folder: str, out_dir: str | None = None, sites: Iterable[int] | None = None, **kw
+) -> DataFrame:
+    """Fit, test and explain the linear, forest and boosted models in one run; returns the importance of each input.
+
+    Written below ``out_dir``: the fitted models (``models/<name>``), their
+    held-out ``metrics``, and for every fit row its ``attributions`` and its
+    ``decision_paths``, which end at the prediction.
+    """
+    from riverlens.operators import explain
+
+    out = out_dir or fresh_dir(spark, "model_explanation")
+    linear = learn.LinearWorkflow(_samples(spark, folder, sites), **kw)
+    ins, tgt = linear.inputs, linear.target
+    linear.coefficients().write.parquet(f"{out}/models/linear")
+    metrics = learn.regression_metrics(linear.predictions(), "linear")
+    shap = linear.shap().select(F.lit("linear").alias("model"), "*")
+    fit_rows = materialize(linear.fit_rows)  # read in every round of the trees
+    for name, fit in (("random_forest", learn.fit_random_forest), ("boosted_trees", learn.fit_boosted_trees)):
+        model = fit(fit_rows, ins, tgt)
+        model.write().save(f"{out}/models/{name}")
+        metrics = metrics.union(learn.regression_metrics(learn.tree_predictions(model, linear.test_rows, ins, tgt), name))
+        shap = shap.union(explain.tree_shap(fit_rows, fit_rows, model, ins, name, f"{out}/models/{name}"))
+    metrics.write.parquet(f"{out}/metrics")
+    shap.write.parquet(f"{out}/attributions")
+    shap = spark.read.parquet(f"{out}/attributions")
+    learn.shap_decision_path(shap, ["model"]).write.parquet(f"{out}/decision_paths")
+    return learn.shap_importance(shap, ["model"])
 
 
 # Regional views -------------------------------------------------------------------
