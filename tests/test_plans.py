@@ -50,3 +50,15 @@ def test_sample_windows_are_partitioned(spark, sf001):
 def test_site_choice_of_series_jobs_reaches_the_scan(spark, sf001, name):
     pushed = [x for x in plan_text(getattr(jobs, name)(spark, sf001, sites=[20417])).splitlines() if "PushedFilters" in x]
     assert pushed and all("EqualTo(site_id,20417)" in x or "In(site_id, [20417])" in x for x in pushed)
+
+
+@pytest.mark.parametrize("name", ["autocorrelation", "partial_autocorrelation"])
+def test_a_large_series_is_spread_over_tasks(spark, sf001, name):
+    """With broadcasts off, samples are only ever joined within a key range, never gathered by series."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = [x for x in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if "Join" in x]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joins and all("_pid" in x for x in joins)

@@ -87,3 +87,14 @@ def test_constant_values_have_no_autocorrelation_and_no_normality_verdict(spark)
     assert {(r.acf, r.band) for r in series.autocorrelation(flat, parameters=["tds"]).collect()} == {(None, None)}
     (r,) = inference.shapiro_wilk(flat, parameters=["tds"]).collect()
     assert (r.w, r.p, r.interpretation) == (None, None, None)
+
+
+def test_lags_reach_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(series, "BLOCK", 30)
+    values = [(i * 37 % 101) / 7 for i in range(150)]
+    rows = series.autocorrelation(make_samples(spark, daily_rows(150, value=lambda i: values[i])), parameters=["tds"]).collect()
+    mean = sum(values) / 150
+    d = [v - mean for v in values]
+    whole = sum(x * x for x in d)
+    for r in rows:
+        assert abs(r.acf - sum(a * b for a, b in zip(d[r.lag :], d)) / whole) < 1e-12
