@@ -108,7 +108,8 @@ def predictor(model: Model):
             languages, scores = [], []
             for text in batch.column(1).to_pylist():
                 words = Counter(WORD.findall((text or "").lower()))
-                if not words or not model.languages:
+                # Fractions and circled digits count as word characters, but are no letters.
+                if not model.languages or not any(any(map(str.isalpha, w)) for w in words):
                     languages.append("und")
                     scores.append(0.0)
                     continue
