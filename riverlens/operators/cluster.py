@@ -1,11 +1,10 @@
-"""Principal components, k-means and Ward clustering.
+"""Principal components and k-means.
 
 PCA reduces the standardized complete samples to one k x k covariance row in a
 single aggregate; the eigen-decomposition of that small matrix happens on the
 driver and the scores are column expressions. K-means uses MLlib's k-means||
 initialisation and Lloyd iterations, then keeps iterating in Spark until no
 sample changes cluster, so every sample ends nearest to its own cluster mean.
-Ward clustering works on site mean profiles, one row per site name.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverlens.functions.columns import INDEX_PARAMETERS
@@ -139,91 +138,3 @@ def kmeans_clusters(
         raise RuntimeError(f"samples still changed clusters after {max_rounds} rounds; raise max_rounds")
     labels = assigned.select("sample_id", F.col("cluster").cast("int"))
     return everyone.join(labels, "sample_id", "left")
-
-
-def ward_merges(points: np.ndarray) -> list[tuple[int, int, float, int]]:
-    """Ward merge table (left_id, right_id, distance, size) by the nearest-neighbour chain.
-
-    Leaves are 0..n-1 in input order; merge i creates cluster n + i, with merges
-    sorted by distance. Ward's criterion is reducible, so the chain yields the
-    same hierarchy as repeatedly merging the globally closest pair.
-    """
-    n = len(points)
-    if n < 2:
-        return []
-    cent = {i: points[i].astype(float) for i in range(n)}
-    size = {i: 1 for i in range(n)}
-    rep = {i: i for i in range(n)}
-    next_id = n
-    active = set(range(n))
-    chain: list[int] = []
-    raw = []
-
-    def dist(a: int, others: list[int]) -> np.ndarray:
-        o = np.array([cent[b] for b in others])
-        sa = size[a]
-        sb = np.array([size[b] for b in others], dtype=float)
-        return np.sqrt(2.0 * sa * sb / (sa + sb)) * np.linalg.norm(o - cent[a], axis=1)
-
-    while len(active) > 1:
-        if not chain:
-            chain.append(min(active))
-        a = chain[-1]
-        others = sorted(active - {a})
-        d = dist(a, others)
-        j = int(np.argmin(d))
-        b, db = others[j], float(d[j])
-        if len(chain) > 1:
-            prev = chain[-2]
-            dp = float(dist(a, [prev])[0])
-            if dp <= db:
-                b, db = prev, dp
-        if len(chain) > 1 and b == chain[-2]:
-            chain.pop()
-            chain.pop()
-            new = next_id
-            next_id += 1
-            size[new] = size[a] + size[b]
-            cent[new] = (size[a] * cent[a] + size[b] * cent[b]) / size[new]
-            rep[new] = min(rep[a], rep[b])
-            raw.append((rep[a], rep[b], db, size[new]))
-            active -= {a, b}
-            active.add(new)
-        else:
-            chain.append(b)
-    raw.sort(key=lambda m: m[2])
-    parent = list(range(n))
-    label = list(range(n))
-
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    out = []
-    for i, (x, y, d, s) in enumerate(raw):
-        rx, ry = find(x), find(y)
-        lx, ly = label[rx], label[ry]
-        parent[ry] = rx
-        label[rx] = n + i
-        out.append((min(lx, ly), max(lx, ly), d, s))
-    return out
-
-
-def ward_linkage(samples: DataFrame, sites: Iterable[int] | None = None, parameters: Sequence[str] | None = None) -> DataFrame:
-    """Ward hierarchy of site names over their unscaled mean profiles.
-
-    The profiles are one distributed aggregate with one row per site name; the
-    merge loop then runs over that site-sized table, not over samples.
-    """
-    from riverlens.operators.describe import site_profiles
-
-    params = check_parameters(parameters, default=INDEX_PARAMETERS, minimum=2)
-    prof = site_profiles(samples, sites, params).collect()
-    prof.sort(key=lambda r: r["site_name"].encode("utf-8"))
-    spark: SparkSession = samples.sparkSession
-    pts = np.array([[r[p] for p in params] for r in prof], dtype=float)
-    merges = ward_merges(pts) if len(prof) >= 2 else []
-    rows = [(i, int(a), int(b), float(d), int(s)) for i, (a, b, d, s) in enumerate(merges)]
-    return spark.createDataFrame(rows, "step int, left_id int, right_id int, distance double, size int")

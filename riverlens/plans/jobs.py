@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverlens.operators import cluster, compliance, correlate, describe, inference, learn, quality, series, sites
+from riverlens.operators import cluster, compliance, correlate, describe, inference, learn, quality, series, sites, ward
 from riverlens.operators.samples import choose_sites
 from riverlens.session import fresh_dir, materialize
 from riverlens.sources import csv_files, deliveries, exports, tables
@@ -407,7 +407,7 @@ def kmeans_clusters(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 
 def ward_linkage(spark: SparkSession, folder: str, **kw) -> DataFrame:
-    return cluster.ward_linkage(tables.water_samples(spark, folder), **kw)
+    return ward.ward_linkage(tables.water_samples(spark, folder), **kw)
 
 
 def forecast_monthly(spark: SparkSession, folder: str, sites: Iterable[int] | None = None, **kw) -> DataFrame:

@@ -1,4 +1,4 @@
-"""PCA against NumPy, k-means validity and Ward merges against a naive search."""
+"""PCA against NumPy, and k-means validity."""
 
 from __future__ import annotations
 
@@ -72,40 +72,3 @@ def test_kmeans_assignment_is_stable(spark, sf001):
     means = np.array([zz[lab == c].mean(axis=0) for c in range(3)])
     d = ((zz[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
     assert np.all(d[np.arange(len(lab)), lab] <= d.min(axis=1) + 1e-9)
-
-
-def naive_ward(points):
-    clusters = {i: [i] for i in range(len(points))}
-    merges, nid = [], len(points)
-    while len(clusters) > 1:
-        best = None
-        keys = sorted(clusters)
-        for ai, a in enumerate(keys):
-            for b in keys[ai + 1:]:
-                ca, cb = points[clusters[a]].mean(0), points[clusters[b]].mean(0)
-                na, nb = len(clusters[a]), len(clusters[b])
-                d = math.sqrt(2 * na * nb / (na + nb)) * np.linalg.norm(ca - cb)
-                if best is None or d < best[0]:
-                    best = (d, a, b)
-        d, a, b = best
-        clusters[nid] = clusters.pop(a) + clusters.pop(b)
-        merges.append((a, b, d, len(clusters[nid])))
-        nid += 1
-    return merges
-
-
-def test_ward_fixture_and_naive():
-    m = cluster.ward_merges(np.array([[0.0, 0], [1, 0], [5, 0], [20, 0]]))
-    assert [(a, b, s) for a, b, _, s in m] == [(0, 1, 2), (2, 4, 3), (3, 5, 4)]
-    assert [round(d, 6) for _, _, d, _ in m] == [1.0, 5.196152, 22.045408]
-    rng = np.random.default_rng(5)
-    pts = rng.normal(size=(25, 3))
-    got = cluster.ward_merges(pts)
-    exp = naive_ward(pts)
-    assert [(a, b, round(d, 9), s) for a, b, d, s in got] == [(a, b, round(d, 9), s) for a, b, d, s in exp]
-
-
-def test_ward_on_tables(spark, sf001):
-    rows = jobs.ward_linkage(spark, sf001).orderBy("step").collect()
-    assert rows and all(r.left_id < r.right_id for r in rows)
-    assert [r.distance for r in rows] == sorted(r.distance for r in rows)
