@@ -18,8 +18,10 @@ from riverlens.session import materialize
 
 #: An absolute or scheme-relative link target in HTML, up to the end of its host.
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
-#: Rank steps between two checkpoints.
+#: Rank steps between two checkpoints, after which the growth of the ranks is measured.
 STEPS_PER_PLAN = 5
+#: Links per task of a rank step; small graphs would otherwise spend each step on empty partitions.
+LINKS_PER_TASK = 200_000
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -61,28 +63,31 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.union(both).groupBy("source", "target").agg(F.sum("n").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Trust and distrust per host after ``steps`` rank steps.
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float, damping: float) -> DataFrame:
+    """Trust and distrust per host, once ``STEPS_PER_PLAN`` steps add no more than ``tolerance`` of all rank.
 
     ``seeds`` has host, trusted and blocked: how many of its pages are allowed and blocked by rule.
     """
     ways = links.selectExpr("'trust' kind", "source", "target", "n").union(links.selectExpr("'distrust'", "target", "source", "n"))
     out = ways.groupBy("kind", "source").agg(F.sum("n").alias("total"))
     ways = materialize(ways.join(out, ["kind", "source"]).selectExpr("kind", "source host", "target", "n / total share"))
+    tasks = 1 + ways.count() // LINKS_PER_TASK
+    ways = ways.coalesce(tasks)
     start = seeds.selectExpr("host", "stack(2, 'trust', trusted, 'distrust', blocked) as (kind, n)").filter("n > 0")
     # One page weighs the same on either side, so the two ranks can be compared.
-    start = materialize(start.selectExpr("kind", "host", f"{1 - damping} * n rank"))
-    rank = start
-    for step in range(1, steps + 1):
-        moved = ways.join(rank, ["kind", "host"]).selectExpr("kind", "target host", f"{damping} * share * rank rank")
-        rank = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % STEPS_PER_PLAN == 0:
-            rank = materialize(rank)
+    start = materialize(start.selectExpr("kind", "host", f"{1 - damping}D * n rank").coalesce(tasks))
+    rank, before, total = start, 0.0, start.agg(F.sum("rank")).first()[0] or 0.0
+    while total - before > tolerance * total:  # each step only adds rank, so the sums show the change
+        for _ in range(STEPS_PER_PLAN):
+            moved = ways.join(rank, ["kind", "host"]).selectExpr("kind", "target host", f"{damping}D * share * rank rank")
+            rank = moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")).coalesce(tasks)
+        rank = materialize(rank)
+        before, total = total, rank.agg(F.sum("rank")).first()[0]
     scores = [F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")]
     return rank.groupBy("host").agg(*scores)
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: float = 0.5, steps: int = 10, damping: float = 0.85) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: float = 0.5, tolerance: float = 0.001, damping: float = 0.85) -> DataFrame:
     """All page rows with host, path, rule, trust, distrust and verdict (allow or block).
 
     The longest rule that fits decides. Elsewhere a host is blocked if distrust
@@ -98,7 +103,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: f
     seeds = judged.filter("rule_verdict is not null and host != ''").groupBy("host").agg(
         F.count_if(F.col("rule_verdict") == "allow").alias("trusted"), F.count_if(F.col("rule_verdict") == "block").alias("blocked")
     )
-    ranks = spread(host_links(judged.select("host", "html")), seeds, steps, damping)
+    ranks = spread(host_links(judged.select("host", "html")), seeds, tolerance, damping)
     blocked = F.coalesce(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")), F.lit(False))
     return judged.join(ranks, "host", "left").select(
         *[judged[c] for c in pages.columns],
