@@ -7,13 +7,12 @@ files do so when called and return the rows they wrote.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverlens.operators import cluster, compliance, correlate, describe, inference, learn, quality, series, sites, ward
+from riverlens.operators import cluster, compliance, correlate, describe, inference, learn, quality, restated, series, sites, ward
 from riverlens.operators.samples import choose_sites
 from riverlens.session import fresh_dir, materialize
 from riverlens.sources import csv_files, deliveries, exports, tables
@@ -326,19 +325,18 @@ def delivery_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_deliveries_into_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the parsed deliveries into the history and publish the merged table atomically."""
+    """Upsert the parsed deliveries into the history and publish the merged table as the next version below ``out_dir``."""
     files = tables.sample_files(spark, folder)
     typed, _ = deliveries.ingest(files, tables.parameter_catalog(spark, folder))
     merged = deliveries.merge_into_history(tables.water_samples(spark, folder), typed, files)
-    final = f"{out_dir or fresh_dir(spark, 'history')}/water_samples"
-    staging = exports.staging_path(final)
-    try:
-        merged.write.mode("errorifexists").parquet(staging)
-        exports.publish(spark, staging, final)
-    except Exception:
-        exports.remove_staging(spark, staging)
-        raise
-    return spark.read.parquet(final)
+    return exports.publish_version(spark, merged, f"{out_dir or fresh_dir(spark, 'history')}/water_samples")
+
+
+def restated_month_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly means that the deliveries add or revise, with count and mean before and after the merge."""
+    files = tables.sample_files(spark, folder)
+    typed, _ = deliveries.ingest(files, tables.parameter_catalog(spark, folder))
+    return restated.restated_month_means(tables.water_samples(spark, folder), typed, files)
 
 
 def load_csv_folder(spark: SparkSession, path: str, catalog: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -440,10 +438,17 @@ def stream_site_month_means(spark: SparkSession, folder: str, out_dir: str | Non
 
     out = out_dir or fresh_dir(spark, "stream_monthly")
     monthly.run(spark, folder, f"{out}/tables", f"{out}/checkpoint", file_filter=f"{tables.WATER_SAMPLES}.parquet")
-    # Publish the totals of all deltas as one result table for this run.
-    result = f"{out}/tables/means/run={uuid.uuid4().hex}"
-    monthly.current_means(spark, f"{out}/tables").write.mode("errorifexists").parquet(result)
-    return spark.read.parquet(result)
+    return exports.publish_version(spark, monthly.current_means(spark, f"{out}/tables"), f"{out}/means")
+
+
+def stream_limit_alerts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the delivery lines and return one alert per measurement above its regulatory limit."""
+    from riverlens.streaming import alerts
+
+    out = out_dir or fresh_dir(spark, "stream_alerts")
+    catalog, limits = tables.parameter_catalog(spark, folder), tables.parameter_limits(spark, folder)
+    alerts.run(spark, folder, catalog, limits, f"{out}/tables", f"{out}/checkpoint", file_filter=f"{tables.SAMPLE_FILES}.parquet")
+    return alerts.alert_table(spark, f"{out}/tables")
 
 
 def tree_shap_values(spark: SparkSession, folder: str, model: str = "boosted_trees", **kw) -> DataFrame:
@@ -492,6 +497,19 @@ def model_explanation_run(
     return learn.shap_importance(shap, ["model"])
 
 
+def site_analysis_bundle(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    sites: Iterable[int] | None = None,
+    parameters: Iterable[str] | None = None,
+) -> DataFrame:
+    """Write every per-series analysis of the chosen sites as a table and return the manifest."""
+    from riverlens.plans import bundle
+
+    return bundle.site_analysis_bundle(_samples(spark, folder, sites), out_dir or fresh_dir(spark, "site_analysis"), parameters)
+
+
 # Regional views -------------------------------------------------------------------
 
 def basin_summary(spark: SparkSession, folder: str, **kw) -> DataFrame:

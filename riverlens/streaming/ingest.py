@@ -16,6 +16,8 @@ give exactly-once output across a stop and restart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riverlens.session import materialize
@@ -42,8 +44,12 @@ def run(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_filter: str | None = None,
+    process: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Process every line file available in the folder ``source`` (optionally only names matching ``file_filter``) and stop."""
+    """Process every line file available in the folder ``source`` (optionally only names matching ``file_filter``) and stop.
+
+    ``process`` handles a batch of lines in place of the typed and quarantine tables.
+    """
     batch_reader = spark.read
     reader = spark.readStream
     if file_filter:
@@ -54,7 +60,7 @@ def run(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     query = (
-        stream.writeStream.foreachBatch(_batch_writer(spark, catalog, out))
+        stream.writeStream.foreachBatch(process or _batch_writer(spark, catalog, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

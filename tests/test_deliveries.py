@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from riverlens.plans import jobs
-from riverlens.sources import deliveries
+from riverlens.sources import deliveries, exports
+from tests.conftest import assert_same_rows, duck, spark_rows
 
 PARAMS = ["tds", "nitrate", "oxygen", "ph", "turbidity", "flow", "conductivity", "water_temp"]
 NUM = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
@@ -117,3 +118,36 @@ def test_merge_is_idempotent_and_latest_wins(spark, sf001, tmp_path):
     keys = {(r.site_id, r.sampled_at) for r in typed.filter("sampled_at IS NOT NULL").collect()}
     hist = [r for r in rows if (r.site_id, r.sampled_at) in keys]
     assert all(r.sample_id < 0 for r in hist)
+
+
+def test_merge_can_run_again_into_the_same_folder(spark, sf0001, tmp_path):
+    first = jobs.merge_deliveries_into_history(spark, sf0001, str(tmp_path))
+    second = jobs.merge_deliveries_into_history(spark, sf0001, str(tmp_path))
+    assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0 < second.count()
+    assert len(exports.versions(spark, f"{tmp_path}/water_samples")) == 2
+
+
+RESTATED_SQL = """
+WITH sides AS (SELECT *, 0 AS side FROM before UNION ALL SELECT *, 1 FROM after),
+o AS (SELECT site_id, parameter, date_trunc('month', sampled_at)::DATE AS month_start, value, side
+      FROM sides UNPIVOT (value FOR parameter IN (tds, nitrate, oxygen, ph, turbidity, flow, conductivity, water_temp))
+      WHERE sampled_at IS NOT NULL AND NOT isnan(value))
+SELECT site_id, parameter, month_start, count(*) FILTER (side = 0) AS n_before, avg(value) FILTER (side = 0) AS mean_before,
+       count(*) FILTER (side = 1) AS n_after, avg(value) FILTER (side = 1) AS mean_after
+FROM o WHERE (site_id, month_start) IN (SELECT (site_id, date_trunc('month', sampled_at)::DATE) FROM typed WHERE sampled_at IS NOT NULL)
+GROUP BY ALL
+"""
+
+
+def test_restated_means_compare_history_and_merge(spark, sf001, odd, tmp_path):
+    for name, folder in (("plain", sf001), ("odd", odd)):
+        merged = jobs.merge_deliveries_into_history(spark, folder, str(tmp_path / name))
+        jobs.ingest_sample_files(spark, folder, str(tmp_path / f"{name}-in"))
+        con = duck(folder)
+        con.execute("CREATE VIEW before AS SELECT DISTINCT * FROM water_samples")
+        con.execute(f"CREATE VIEW after AS SELECT * FROM '{exports.versions(spark, f'{tmp_path}/{name}/water_samples')[-1]}/*.parquet'")
+        con.execute(f"CREATE VIEW typed AS SELECT * FROM '{tmp_path}/{name}-in/typed/*.parquet'")
+        columns = ["site_id", "parameter", "month_start", "n_before", "mean_before", "n_after", "mean_after"]
+        got = jobs.restated_month_means(spark, folder).select(*columns)
+        assert merged.count() and got.count()
+        assert_same_rows(spark_rows(got), con.execute(RESTATED_SQL).fetchall())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import math
 import os
@@ -9,6 +10,7 @@ import os
 import pandas as pd
 
 from riverlens.plans import jobs
+from riverlens.sources import exports
 from tests.conftest import assert_same_rows, oracle_rows, spark_rows
 
 
@@ -90,3 +92,23 @@ def test_bundle_failure_leaves_nothing(spark, sf001, tmp_path, monkeypatch):
         pass
     assert not out.exists()
     assert not glob.glob(f"{tmp_path}/_staging-*")
+
+
+def test_wide_lines_keep_cells_under_their_site(spark, tmp_path):
+    means = [("tds", 2001, "b", 1.5), ("tds", 2001, 'd "x", y', 2.0), ("tds", 2002, "a", None), ("tds", 2002, "é", -3.25), ("ph", 2001, "c", 7.0)]
+    out = str(tmp_path / "wide")
+    exports.write_cross_tab(spark.createDataFrame(means, "parameter string, year int, site_name string, mean double"), "year", out)
+    for name in ("tds", "ph"):
+        (file,) = glob.glob(f"{out}/parameter={name}/*.csv")
+        with open(file, encoding="utf-8", newline="") as f:
+            head, *rows = csv.reader(f)
+        assert head == ["year", "a", "b", "c", 'd "x", y', "é"]
+        cells = {(int(r[0]), site): v for r in rows for site, v in zip(head[1:], r[1:], strict=True)}
+        assert {k: float(v) for k, v in cells.items() if v} == {(y, s): m for p, y, s, m in means if p == name and m is not None}
+
+
+def test_annual_csv_holds_the_annual_means(spark, sf001, tmp_path):
+    out = str(tmp_path / "annual")
+    rows = {(r.parameter, r.year, r.site_name): r.mean for r in jobs.export_annual_csv(spark, sf001, out_dir=out).collect()}
+    wide = read_partitioned(out).melt(["parameter", "year"], var_name="site_name").dropna()
+    assert {(p, y, s): float(v) for p, y, s, v in wide.itertuples(index=False)} == {k: m for k, m in rows.items() if m is not None}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from riverlens.plans import jobs
 from riverlens.sources import deliveries, tables
-from riverlens.streaming import ingest, monthly
+from riverlens.streaming import alerts, ingest, monthly
 from tests.conftest import assert_same_rows, oracle_rows, spark_rows
 
 
@@ -68,7 +69,42 @@ def test_monthly_stream_counts_each_sample_once_when_old_files_arrive_last(spark
 
 
 def test_registered_stream_jobs(spark, sf0001, tmp_path):
-    got = spark_rows(jobs.stream_site_month_means(spark, sf0001, str(tmp_path / "m")))
-    assert_same_rows(got, oracle_rows(sf0001, MONTHLY_SQL))
+    for _ in range(2):  # the second run finds nothing new and publishes the same means
+        got = spark_rows(jobs.stream_site_month_means(spark, sf0001, str(tmp_path / "m")))
+        assert_same_rows(got, oracle_rows(sf0001, MONTHLY_SQL))
     typed = jobs.stream_ingest_sample_files(spark, sf0001, str(tmp_path / "i"))
     assert typed.count() == jobs.ingest_sample_files(spark, sf0001, str(tmp_path / "b")).count()
+
+
+def expected_alerts(spark, folder):
+    typed, _ = deliveries.ingest(tables.sample_files(spark, folder), tables.parameter_catalog(spark, folder))
+    limits = {r.parameter: r.upper_limit for r in tables.parameter_limits(spark, folder).collect() if r.upper_limit is not None}
+    found = {}
+    for r in typed.filter("sampled_at is not null").collect():
+        for p, limit in limits.items():
+            if r[p] is not None and r[p] > limit:
+                found.setdefault((r.site_id, r.sampled_at, p, limit), set()).add(r[p])
+    return found
+
+
+def test_alerts_are_raised_once_across_restarts_and_late_headers(spark, sf001, tmp_path):
+    expected = expected_alerts(spark, sf001)
+    staged, src = tmp_path / "staged", tmp_path / "src"
+    staged.mkdir()
+    src.mkdir()
+    # By line number backwards, so that most headers come in the last batch.
+    lines = pq.read_table(tables.table_path(sf001, "sample_files"))
+    paths = write_chunks(lines.append_column("back", pc.negate(lines["line_no"])), ["back", "file_id"], staged, 4)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    catalog, limits = tables.parameter_catalog(spark, sf001), tables.parameter_limits(spark, sf001)
+    for part in (paths[:2], paths[2:]):
+        for p in part:
+            p.rename(src / p.name)
+        alerts.run(spark, str(src), catalog, limits, out, ckpt, max_files_per_trigger=1)
+    rows = alerts.alert_table(spark, out).collect()
+    assert len(rows) == len(expected) > 0
+    assert all(r.value in expected[r.site_id, r.sampled_at, r.parameter, r.upper_limit] for r in rows)
+
+
+def test_alert_job(spark, sf0001, tmp_path):
+    assert jobs.stream_limit_alerts(spark, sf0001, str(tmp_path)).count() == len(expected_alerts(spark, sf0001))
