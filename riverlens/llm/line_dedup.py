@@ -187,4 +187,7 @@ def line_dedup(documents: DataFrame, min_chars: int = 20, min_docs: int = 3) ->
 
 def without_shared_lines(documents: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """The documents with shared lines removed from their texts; columns as given."""
-    return replace_text(line_dedup(documents, min_chars, min_docs), F.col("kept_text"), documents.schema)
+    bitmaps = keep_bitmaps(documents, min_chars, min_docs).select(DOC, HASH, F.col("keep_bitmap").alias("__bitmap"))
+    rows, text = attach(documents, bitmaps), F.coalesce("text", F.lit(""))
+    changed = kept_lines(F.when(F.col("__bitmap").isNotNull(), text), F.col("__bitmap"))
+    return replace_text(rows, F.coalesce(changed, text), documents.schema)

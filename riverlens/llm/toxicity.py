@@ -202,13 +202,13 @@ def train(labelled: DataFrame, per_class: int = 2000, landmarks: int = 48, least
     return Model(names, scale @ weights[:-1], float(weights[-1]))
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """All document rows with ``toxicity`` from 0 to 1; from 0.5 on a text counts as toxic.
+def score(documents: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
+    """All document rows with a column ``name`` from 0 to 1; from 0.5 on a text counts as toxic.
 
     A null or empty text is scored like one without any suspicious word. An
-    existing column ``toxicity`` is replaced.
+    existing column of that name is replaced.
     """
-    documents = documents.drop("toxicity")
+    documents = documents.drop(name)
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         space = Landmarks(model.landmarks) if model.landmarks else None
@@ -219,4 +219,4 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
                 margins.append((space.describe(part) @ model.weights if space else np.zeros(len(part))) + model.bias)
             yield pa.array(1 / (1 + np.exp(-2 * np.concatenate(margins))))
 
-    return documents.withColumn("toxicity", F.arrow_udf(run, "double")("text"))
+    return documents.withColumn(name, F.arrow_udf(run, "double")("text"))
