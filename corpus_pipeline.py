@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame that is
 written as Parquet and read again as the next stage's documents. ``folder``
 holds the tables that stages learn from or check against.
+
+Every stage but the last returns the columns it was given, whatever their names.
+Rows with a null id or text are treated like others. Of near-duplicates, which
+repeated rows are and also texts without words, one row stays.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from riverlens.session import fresh_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model scores below one half."""
-    return toxicity.score(docs, toxicity_model(spark, folder)).filter("toxicity < 0.5").select(*docs.columns)
+    return toxicity.score(docs, toxicity_model(spark, folder), "__toxicity").filter("__toxicity < 0.5").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
