@@ -10,16 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from riverlens.functions.columns import PARAMETERS
-from riverlens.session import materialize
 from riverlens.sources import deliveries
 from riverlens.streaming import ingest
 
 KEYS = ["site_id", "sampled_at", "parameter"]
 ALERTS = "site_id long, sampled_at timestamp_ntz, parameter string, value double, upper_limit double"
-WAITING = "file_id long, file_name string, arrived_at timestamp_ntz, line_no int, text string"
 
 
 def exceedances(rows: DataFrame, limits: DataFrame) -> DataFrame:
@@ -30,31 +27,14 @@ def exceedances(rows: DataFrame, limits: DataFrame) -> DataFrame:
     return above.groupBy(*KEYS).agg(F.max("value").alias("value"), F.max("upper_limit").alias("upper_limit"))
 
 
-def _earlier(spark: SparkSession, path: str, schema: str | StructType, batch_id: int) -> DataFrame:
-    """Rows that batches before ``batch_id`` wrote below ``path``."""
-    none = spark.createDataFrame([], schema)
-    none.write.mode("ignore").parquet(f"{path}/batch_id=-1")  # so that the first batch finds a table
-    return spark.read.schema(StructType([*none.schema, StructField("batch_id", LongType())])).parquet(path).filter(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def run(spark: SparkSession, source: str, catalog: DataFrame, limits: DataFrame, out: str, checkpoint: str, **options) -> None:
     """Process every line file available in ``source`` and stop; ``options`` as for the continuous ingest."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(deliveries.decoded(batch))
-        arrived = materialize(deliveries.headers(lines, catalog))
-        known = arrived.unionByName(_earlier(spark, f"{out}/headers", arrived.schema, batch_id))
-        released = _earlier(spark, f"{out}/waiting", WAITING, batch_id).join(arrived, "file_id", "left_semi")
-        ready = lines.join(known, "file_id", "left_semi").unionByName(released)
+        ready, known = ingest.with_headers(spark, batch, catalog, out, batch_id)
         alerts = exceedances(deliveries.typed_rows(deliveries.classify_lines(ready, known)), limits)
-        raised = _earlier(spark, f"{out}/alerts", ALERTS, batch_id)
-        tables = {
-            "headers": arrived,
-            "waiting": lines.join(known, "file_id", "left_anti").select("file_id", "file_name", "arrived_at", "line_no", "text"),
-            "alerts": alerts.join(raised, KEYS, "left_anti"),
-        }
-        for name, rows in tables.items():
-            rows.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        raised = ingest.earlier(spark, f"{out}/alerts", ALERTS, batch_id)
+        alerts.join(raised, KEYS, "left_anti").write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
 
     ingest.run(spark, source, catalog, out, checkpoint, process=process, **options)
 

@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows, oracle_rows, spark_rows
 
 
 def write_chunks(table: pa.Table, order: list[str], folder, n_chunks: int) -> list[str]:
-    t = table.sort_by([(c, "ascending") for c in order])
+    t = table.sort_by([(c, "ascending") for c in order]) if order else table
     size = -(-t.num_rows // n_chunks)
     paths = []
     for i in range(n_chunks):
@@ -43,6 +43,33 @@ def test_ingest_stream_restart(spark, sf001, tmp_path):
     assert_same_rows(spark_rows(ingest.quarantine_table(spark, out)), spark_rows(rejected))
 
 
+def test_lines_before_their_header_wait_for_it(spark, sf0001, tmp_path):
+    lines = pq.read_table(tables.table_path(sf0001, "sample_files"))
+    lost = pc.min(lines["file_id"]).as_py()  # this file's header never comes
+    lines = lines.filter(pc.or_(pc.not_equal(lines["file_id"], lost), pc.greater(lines["line_no"], 1)))
+    staged, src = tmp_path / "staged", tmp_path / "src"
+    staged.mkdir()
+    src.mkdir()
+    out, catalog = str(tmp_path / "out"), tables.parameter_catalog(spark, sf0001)
+    for p in write_chunks(lines.append_column("back", pc.negate(lines["line_no"])), ["back", "file_id"], staged, 3):
+        p.rename(src / p.name)
+        ingest.run(spark, str(src), catalog, out, str(tmp_path / "ckpt"))
+    typed, rejected = deliveries.ingest(spark.read.parquet(str(src)), catalog)
+    assert_same_rows(spark_rows(ingest.typed_table(spark, out)), spark_rows(typed))
+    assert_same_rows(spark_rows(ingest.quarantine_table(spark, out)), spark_rows(rejected))
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, sf0001, tmp_path):
+    for name in tables.SAMPLE_FILES, tables.WATER_SAMPLES, tables.PARAMETER_CATALOG, tables.PARAMETER_LIMITS:
+        folder = tmp_path / "in" / f"{name}.parquet"
+        folder.mkdir(parents=True)
+        write_chunks(pq.read_table(tables.table_path(sf0001, name)), [], folder, 3)
+    for job in jobs.stream_ingest_sample_files, jobs.stream_site_month_means:
+        split, whole = (job(spark, f, str(tmp_path / job.__name__ / k)) for k, f in (("a", str(tmp_path / "in")), ("b", sf0001)))
+        assert_same_rows(spark_rows(split), spark_rows(whole))
+    assert jobs.stream_limit_alerts(spark, str(tmp_path / "in"), str(tmp_path / "alerts")).count() == len(expected_alerts(spark, sf0001))
+
+
 MONTHLY_SQL = """
 WITH s AS (SELECT * FROM water_samples QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY loaded_at) = 1)
 SELECT site_id, parameter, date_trunc('month', sampled_at)::DATE AS month_start, avg(value) AS mean, count(*) AS n
