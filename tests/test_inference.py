@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from riverlens.operators import inference
 from riverlens.plans import jobs
+from riverlens.session import shared_dir
+from riverlens.sources import tables
 from tests.conftest import duck
 from tests.samples_factory import day, make_samples
 
@@ -71,6 +75,17 @@ def test_mann_kendall_on_tables_matches_brute_force(spark, sf001):
         assert got[k].n == len(v)
 
 
+@pytest.mark.parametrize("job", [jobs.mann_kendall_trend, jobs.trend_summary_by_parameter, jobs.site_trend_map])
+def test_trends_keep_less_on_disk_than_the_samples(spark, sf001, job):
+    def kept() -> int:
+        folder = Path(shared_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = kept()
+    assert job(spark, sf001).count()
+    assert kept() - before < 100 * tables.water_samples(spark, sf001).count()
+
+
 def _sw(spark, values):
     rows = [{"tds": v} for v in values]
     return inference.shapiro_wilk(make_samples(spark, rows), parameters=["tds"]).collect()
