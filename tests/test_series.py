@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from riverlens.operators import series
+from riverlens.operators import ordering, series
 from riverlens.plans import jobs
+from riverlens.session import materialize
+from riverlens.sources import tables
 from tests.conftest import assert_same_rows, oracle_rows, spark_rows
 
 CASES = [
@@ -30,6 +32,27 @@ def test_matches_sql(spark, request, which, name, sql):
     assert_same_rows(got, oracle_rows(folder, sql), rel=1e-7, abs_=1e-7)
 
 
+def test_autocorrelation_of_a_site_cut_into_short_runs(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(series, "BLOCK", 7)  # shorter than the largest lag
+    assert_same_rows(spark_rows(jobs.autocorrelation(spark, sf0001)), oracle_rows(sf0001, series.AUTOCORRELATION_SQL), rel=1e-7, abs_=1e-7)
+
+
+@pytest.mark.parametrize("job", [jobs.series_positions, jobs.autocorrelation, jobs.partial_autocorrelation])
+def test_samples_are_dealt_once_and_wide(spark, sf0001, job):
+    """Nothing larger than a table of totals is kept as rows of one value each."""
+    seen = []
+
+    def counted(df):
+        seen.append(materialize(df))
+        return seen[-1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in series, ordering:
+            patch.setattr(module, "materialize", counted, raising=False)
+        job(spark, sf0001)
+    assert sum(df.count() for df in seen) < series.series_values(tables.water_samples(spark, sf0001)).count() / 2
+
+
 def test_durbin_levinson_on_a_line():
     x = np.arange(1, 51, dtype=float)
     d = x - x.mean()
