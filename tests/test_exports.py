@@ -6,6 +6,7 @@ import csv
 import glob
 import math
 import os
+import time
 
 import pandas as pd
 
@@ -112,3 +113,12 @@ def test_annual_csv_holds_the_annual_means(spark, sf001, tmp_path):
     rows = {(r.parameter, r.year, r.site_name): r.mean for r in jobs.export_annual_csv(spark, sf001, out_dir=out).collect()}
     wide = read_partitioned(out).melt(["parameter", "year"], var_name="site_name").dropna()
     assert {(p, y, s): float(v) for p, y, s, v in wide.itertuples(index=False)} == {k: m for k, m in rows.items() if m is not None}
+
+
+def test_cross_tab_lines_of_many_sites(spark):
+    """A line is put together in one pass over its cells: 20,000 sites take seconds."""
+    long = spark.range(160_000).selectExpr("'tds' parameter", "cast(id % 8 as int) year", "concat('site ', id div 8) site_name", "double(id) mean")
+    start = time.monotonic()
+    lines = exports.cross_tab_lines(long, "year").collect()
+    assert {r.line.count(",") for r in lines} == {20_000} and len(lines) == 9
+    assert time.monotonic() - start < 30
