@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverlens.operators import describe
 from riverlens.plans import jobs
+from riverlens.sources import tables
 from tests.conftest import assert_same_rows, oracle_rows, spark_rows
 
 CASES = [
@@ -30,3 +32,10 @@ def test_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     got = spark_rows(getattr(jobs, name)(spark, folder))
     assert_same_rows(got, oracle_rows(folder, sql))
+
+
+def test_box_plots_meet_a_site_in_few_tasks(spark, sf001):
+    samples = tables.water_samples(spark, sf001)
+    rows = describe._box_obs(samples, None, None).select("site_name", F.spark_partition_id().alias("task"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.distinct().count() < rows.select("site_name").distinct().count() + tasks
