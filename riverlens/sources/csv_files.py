@@ -66,7 +66,8 @@ def read_csv_folder(spark: SparkSession, path: str, catalog: DataFrame) -> CsvSa
     # Number 1 means a header line to the delivery rules, so line ids start at 2 for them.
     lines = deliveries.decoded(raw.withColumn("line_no", F.col("line_id") + 2))
     head = head.join(first.select("file_id", (F.col("line_id") + 2).alias("header_no")), "file_id")
-    classified = deliveries.classify_lines(lines, head).filter("line_no != header_no")
+    # Accepted and rejected lines are read from the same fields, split once.
+    classified = materialize(deliveries.classify_lines(lines, head).filter("line_no != header_no"))
     accepted = deliveries.typed_rows(classified.withColumn("file_id", F.col("file_name"))).select(
         F.col("file_id").alias("source_file"), "site_id", "site_name", "sampled_at", *PARAMETERS, (F.col("line_no") - 2).alias("line_id")
     )

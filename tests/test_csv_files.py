@@ -103,3 +103,13 @@ def test_a_file_read_in_many_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(r.tds for r in rows) == list(range(20_000)) and len({r.sample_id for r in rows}) == 20_000
+
+
+def test_lines_are_split_once_for_accepted_and_rejected(spark, tmp_path):
+    # Made-up lines for this test.
+    (tmp_path / "a.csv").write_text("Site ID,Site Name,Date,TDS\n1,Ford,2020-01-02,5\nx,Ford,2020-01-02,5\n", encoding="latin-1")
+    catalog = spark.createDataFrame([("tds", "TDS")], "parameter string, csv_header string")
+    found = csv_files.read_csv_folder(spark, str(tmp_path), catalog)
+    for rows in found:
+        assert rows.count() == 1
+        assert "split(" not in rows._jdf.queryExecution().optimizedPlan().toString()
