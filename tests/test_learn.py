@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel
+from pyspark.sql import functions as F
 
 from riverlens.operators import learn
 from riverlens.plans import jobs
@@ -81,3 +83,40 @@ def test_shap_adds_up(spark, sf001):
     assert len(last) == len(sums)
     first_feature = path.filter("step = 1").select("feature").distinct().collect()
     assert [r.feature for r in first_feature] == [imp[2].feature]
+
+
+def _few_levels(spark):
+    """Made-up rows: 2,000 with 8 x 5 different inputs."""
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(0, 8, 2000), rng.integers(0, 5, 2000) - 2
+    y = np.where(a > 4, 10.0, 0.0) + b * a + rng.normal(0, 1, 2000)
+    rows = [(i, None, float(p), float(q), float(r)) for i, (p, q, r) in enumerate(zip(a, b, y))]
+    return spark.createDataFrame(rows, "sample_id long, sampled_at timestamp, a double, b double, y double")
+
+
+def test_cells_teach_boosted_trees_what_all_rows_do(spark):
+    rows = _few_levels(spark)
+    own = learn.fit_boosted_trees(rows, ["a", "b"], "y", rounds=4, max_depth=3)
+    plain = GBTRegressor(featuresCol="features", labelCol="y", maxIter=4, maxDepth=3, stepSize=0.15, seed=42).fit(learn.assembled(rows, ["a", "b"]))
+    got, expected = (learn.tree_predictions(m, rows, ["a", "b"], "y").toPandas().sort_values("sample_id").predicted for m in (own, plain))
+    assert np.allclose(got, expected) and got.nunique() > 5
+    assert learn.Levels(rows, ["a", "b"]).values == [[0, 1, 2, 3, 4, 5, 6, 7], [-2, -1, 0, 1, 2]]
+
+
+def test_each_tree_draws_every_row_anew(spark):
+    rows = _few_levels(spark).select((F.col("a") * 5 + F.col("b") + 2).cast("long").alias("cell"), F.col("y").alias("target"))
+    drawn = learn.bootstrap_cells(rows, 50, seed=1).toPandas()
+    assert len(drawn) == 50 * 40
+    weights, sizes = drawn.pivot(index="cell", columns="tree", values="weight"), rows.groupBy("cell").count().toPandas().set_index("cell")["count"].sort_index()
+    assert np.allclose(weights.mean(axis=1), sizes, rtol=0.1) and 0.7 < (weights.var(axis=1) / sizes).mean() < 1.3
+    means = drawn.pivot(index="cell", columns="tree", values="target")
+    assert np.allclose(means.mean(axis=1), rows.groupBy("cell").avg("target").toPandas().set_index("cell")["avg(target)"].sort_index(), atol=0.15)
+
+
+def test_forest_follows_the_target(spark, tmp_path):
+    rows = _few_levels(spark)
+    forest = learn.fit_random_forest(rows, ["a", "b"], "y", num_trees=5, max_depth=6)
+    assert forest.getNumTrees == 5 and len({t.toDebugString.split("\n", 1)[1] for t in forest.trees}) == 5
+    forest.write().save(f"{tmp_path}/forest")
+    scored = learn.tree_predictions(RandomForestRegressionModel.load(f"{tmp_path}/forest"), rows, ["a", "b"], "y").toPandas()
+    assert np.sqrt(((scored.actual - scored.predicted) ** 2).mean()) < 1.1
