@@ -62,3 +62,9 @@ def test_a_large_series_is_spread_over_tasks(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert joins and all("_pid" in x for x in joins)
+
+
+@pytest.mark.parametrize("name", ["monthly_means", "annual_means"])
+def test_cross_tabs_read_the_samples_once(spark, sf001, name):
+    """Periods and sites come from the means, which are written down, not from the samples again."""
+    assert "FileScan" not in plan_text(getattr(jobs, name)(spark, sf001))
